@@ -169,3 +169,31 @@ def resolve_electrodes(spark: SparkSession, root: str) -> DataFrame:
     f = fleet(spark, root)
     spreads = listing.read_spreads(f.project_files, keep_raw=True)
     return pj.resolve_electrodes(f.raw("electrode_tests"), f.raw("task_settings"), spreads)
+
+
+# Default ad hoc query: reading counts and mean value per site and datatype on a channel range.
+DEFAULT_PROJECT_SQL = """
+SELECT r.site_id, r.datatype_id, d.name AS datatype_name,
+       count(*) AS n_readings, avg(r.data_value) AS mean_value
+FROM readings r
+LEFT JOIN (SELECT project_id, datatype_id, min(name) AS name FROM datatypes GROUP BY project_id, datatype_id) d
+  ON r.project_id = d.project_id AND r.datatype_id = d.datatype_id
+WHERE r.channel BETWEEN :min_channel AND :max_channel
+GROUP BY r.site_id, r.datatype_id, d.name
+"""
+DEFAULT_PROJECT_SQL_ARGS = {"min_channel": 1, "max_channel": 12}
+
+PROJECT_SQL_TABLES = (
+    "project_files", "survey_tasks", "task_settings", "acq_sessions", "acq_settings", "readings", "electrode_tests",
+    "instrument_events", "survey_measures", "dipoles", "datatypes",
+)
+
+
+def project_sql(spark: SparkSession, root: str, sql: str = DEFAULT_PROJECT_SQL, args: dict | None = None) -> DataFrame:
+    """Parameterised Spark SQL over every landed table of the fleet (rows repeated in full
+    count once), with named ``:parameters`` bound from ``args``."""
+    f = fleet(spark, root)
+    for name in PROJECT_SQL_TABLES:
+        df = f.project_files if name == "project_files" else f.project_table(name)
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=DEFAULT_PROJECT_SQL_ARGS if args is None and sql is DEFAULT_PROJECT_SQL else args)
