@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,38 +70,41 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-BASELINE_SCHEMA = ("site_id string, a_pos_x double, b_pos_x double, m_pos_x double, n_pos_x double, "
-                   "n_values bigint, n_kept bigint, mean_rho double, sd_rho double, n_rounds int")
-
-
-def _clip(pdf: pd.DataFrame) -> pd.DataFrame:
-    values = pdf["rho"].to_numpy(dtype="float64")
-    values = values[~pd.isna(values)]
-    keep = values
-    rounds = 0
-    while len(keep):
-        m = keep.mean()
-        s = keep.std()
-        nxt = keep[abs(keep - m) <= 3 * s]
-        if len(nxt) == len(keep):
-            break
-        keep = nxt
-        rounds += 1
-    first = pdf.iloc[0]
-    return pd.DataFrame([{
-        "site_id": first["site_id"], **{g: first[g] for g in GEOMETRY},
-        "n_values": len(values), "n_kept": len(keep),
-        "mean_rho": float(keep.mean()) if len(keep) else None,
-        "sd_rho": float(keep.std()) if len(keep) else None, "n_rounds": rounds}])
+def _with_moments(state: str) -> str:
+    mean = f"(aggregate({state}.kept, 0D, (a, x) -> a + x) / size({state}.kept))"
+    var = f"(aggregate({state}.kept, 0D, (a, x) -> a + (x - {mean}) * (x - {mean})) / size({state}.kept))"
+    return (f"named_struct('kept', {state}.kept, 'rounds', {state}.rounds, 'done', {state}.done, "
+            f"'m', {mean}, 's', sqrt({var}))")
 
 
 def robust_resistivity_baseline(change: DataFrame) -> DataFrame:
     """Outlier-resistant level per site and geometry by repeated three-sigma clipping.
 
-    A group holds one value per qualifying day of the geometry, so it is bounded by the
-    calendar, not by the data volume; each group is clipped in one pandas call.
+    Each group holds one value per qualifying day of the geometry, so it is bounded by the
+    calendar rather than by the data volume. The clipping runs JVM-side as a fold over the
+    group's value array: every round removes at least one value, so ``size`` rounds suffice.
     """
-    return change.select("site_id", *GEOMETRY, "rho").groupBy("site_id", *GEOMETRY).applyInPandas(_clip, BASELINE_SCHEMA)
+    groups = (change.where(F.col("rho").isNotNull()).groupBy("site_id", *GEOMETRY)
+              .agg(F.collect_list("rho").alias("vals")))
+    init = "named_struct('kept', vals, 'rounds', 0, 'done', size(vals) = 0, 'm', 0D, 's', 0D)"
+    loop = f"aggregate(sequence(1, greatest(size(vals), 1)), {init}, (st, i) -> {_apply_step('st')})"
+    out = groups.withColumn("state", F.expr(loop))
+    final = F.expr(_with_moments("state"))
+    out = out.withColumn("final", final)
+    return out.select("site_id", *GEOMETRY, F.size("vals").cast("bigint").alias("n_values"),
+                      F.size("final.kept").cast("bigint").alias("n_kept"),
+                      F.when(F.size("final.kept") > 0, F.col("final.m")).alias("mean_rho"),
+                      F.when(F.size("final.kept") > 0, F.col("final.s")).alias("sd_rho"),
+                      F.col("final.rounds").cast("int").alias("n_rounds"))
+
+
+def _apply_step(state: str) -> str:
+    """SQL of one clipping round applied to the state expression ``state``."""
+    with_m = _with_moments(state)
+    keep = "filter(mm.kept, x -> abs(x - mm.m) <= 3 * mm.s)"
+    return (f"transform(array({with_m}), mm -> IF(mm.done, mm, named_struct("
+            f"'kept', {keep}, 'rounds', mm.rounds + IF(size({keep}) < size(mm.kept), 1, 0), "
+            f"'done', size({keep}) = size(mm.kept), 'm', 0D, 's', 0D)))[0]")
 
 
 def timed_tests(tests: DataFrame) -> DataFrame:
