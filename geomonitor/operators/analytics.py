@@ -214,3 +214,15 @@ def battery_voltage_forecast(stats: DataFrame, fit_days: int = 30, horizon_days:
                       F.coalesce(F.col("intercept") + F.col("slope_per_day") * F.col("h"), F.col("intercept")).alias(
                           "predicted_min_voltage"),
                       "slope_per_day", "n_days_fit")
+
+
+# Reference SQL (DuckDB dialect) of the monthly contact resistance per electrode position.
+CONTACT_RESISTANCE_TREND_SQL = """
+WITH t AS (SELECT DISTINCT project_id, row_no, site_id, switch_number, switch_address, test_status,
+                  resistance_value, try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS time
+           FROM electrode_tests)
+SELECT site_id, switch_number, switch_address, CAST(date_trunc('month', time) AS DATE) AS month,
+       count(*) AS n_tests, count(*) FILTER (WHERE test_status IS NOT NULL AND test_status <> 0) AS n_bad,
+       median(resistance_value) AS median_resistance
+FROM t WHERE time IS NOT NULL GROUP BY ALL
+"""

@@ -235,3 +235,18 @@ def completion_by_month(catalog: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_tasks"),
                  F.count_if(F.col("completed_pct") >= 100).alias("n_complete"),
                  F.avg("completed_pct").alias("mean_completed_pct")))
+
+
+# Reference SQL (DuckDB dialect) of the task lifecycle, by row order.
+TASK_LIFECYCLE_SQL = """
+WITH e AS (SELECT DISTINCT project_id, row_no, task_id, what,
+                  try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS t
+           FROM instrument_events WHERE task_id IS NOT NULL)
+SELECT project_id, task_id,
+       arg_max_null(t, row_no) FILTER (WHERE contains(what, 'Measuring Started')) AS started,
+       arg_max_null(t, row_no) FILTER (WHERE contains(what, 'Measuring done')) AS completed,
+       arg_max_null(t, row_no) FILTER (WHERE contains(what, 'Quit')) AS quit,
+       arg_min_null(t, row_no) AS first_log_event, arg_max_null(t, row_no) AS last_log_event,
+       count(DISTINCT row_no) AS n_events
+FROM e GROUP BY project_id, task_id
+"""

@@ -244,3 +244,42 @@ def inversion_rows(readings: DataFrame, dipoles: DataFrame, measures: DataFrame,
     return rows.select("project_id", "task_id", "row_no", *scaled,
                        *[F.col(f"{e}_pos_z").alias(f"{e}_z") for e in "abmn"],
                        F.lit(4).alias("n_elec"), F.col("data_value").alias("value"))
+
+
+# Reference SQL (DuckDB dialect, one view per landed table) of the simpler project queries.
+TASK_DATAPOINTS_SQL = """
+WITH t AS (SELECT DISTINCT project_id, task_id FROM survey_tasks),
+     n AS (SELECT project_id, task_id, count(DISTINCT (measure_id, channel)) AS ndat
+           FROM readings WHERE channel BETWEEN 1 AND 12 AND measure_id IS NOT NULL GROUP BY ALL)
+SELECT t.project_id, t.task_id, coalesce(n.ndat, 0) AS ndat
+FROM t LEFT JOIN n USING (project_id, task_id)
+"""
+
+HAS_MEASUREMENTS_SQL = """
+WITH t AS (SELECT DISTINCT project_id, task_id FROM survey_tasks),
+     rt AS (SELECT DISTINCT project_id, task_id FROM readings),
+     rp AS (SELECT DISTINCT project_id FROM readings)
+SELECT t.project_id, t.task_id,
+       EXISTS (SELECT 1 FROM rt WHERE rt.project_id = t.project_id AND rt.task_id = t.task_id) AS task_has_data,
+       EXISTS (SELECT 1 FROM rp WHERE rp.project_id = t.project_id) AS project_has_data
+FROM t
+"""
+
+SESSION_ROWS_SQL = "SELECT DISTINCT project_id, session_id, task_id FROM acq_sessions"
+
+QUADRUPOLES_SQL = """
+SELECT DISTINCT project_id, dp_id, task_id, a_pos_x, a_pos_y, a_pos_z, b_pos_x, b_pos_y, b_pos_z,
+       m_pos_x, m_pos_y, m_pos_z, n_pos_x, n_pos_y, n_pos_z
+FROM dipoles
+"""
+
+DATATYPE_CATALOG_SQL = """
+WITH d AS (SELECT DISTINCT project_id, datatype_id, name, unit FROM datatypes),
+     s AS (SELECT * FROM (VALUES (1, 'SP'), (2, 'rho_app'), (3, 'IP'), (4, 'SNR'), (5, 'R'), (6, 'I'),
+                                 (7, 'delta_U'), (8, 'm'), (9, 'IP_delta_U'), (10, 'Avg'), (11, 'Signal'),
+                                 (12, 'IPSP'), (13, 'Temp')) v(code, standard_name))
+SELECT d.project_id, d.datatype_id,
+       coalesce(replace(replace(replace(d.name, 'ρ', 'rho_'), 'Δ', 'd'), 'Ω', 'Ohm'), s.standard_name) AS name,
+       s.standard_name, d.unit
+FROM d LEFT JOIN s ON s.code = d.datatype_id
+"""

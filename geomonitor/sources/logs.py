@@ -112,3 +112,13 @@ def parsed_voltage_lines(lines: DataFrame) -> DataFrame:
         F.trim(F.col("fields").getItem(2)).alias("unit"),
         relay.alias("relay_state"),
         F.when(comment != "", comment).alias("comment"))
+
+
+# Reference SQL (DuckDB dialect) of the numbered, NUL-free logger lines.
+READ_LOGGER_LINES_SQL = """
+SELECT DISTINCT file, line_no, site_id,
+       CASE WHEN contains(file, '/logs/supply_voltage_') THEN 'voltage'
+            WHEN contains(file, '/logs/ls_') THEN 'instrument' ELSE 'other' END AS kind,
+       replace(line, chr(0), '') AS line, contains(line, chr(0)) AS had_nul
+FROM logger_lines
+"""
