@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import telemetry
+from ..session import checkpoint_root
 from ..sinks import replace_partitions
 from ..sources import logs
 
@@ -26,10 +27,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class VoltageRefresh:
-    """Tables kept under ``out``: ``raw`` (parsed lines), ``series`` (by site and month),
+    """Tables kept under ``out``: ``raw`` (parsed lines, by site and month), ``series`` (by site and month),
     ``stats`` (by site), plus a private staging area."""
 
     def __init__(self, spark: SparkSession, out: str):
+        checkpoint_root(spark)
         self.spark = spark
         self.out = out.rstrip("/")
         self.raw = f"{self.out}/raw"
@@ -39,12 +41,15 @@ class VoltageRefresh:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        parsed = logs.parsed_voltage_lines(batch).withColumn("day", F.to_date("base"))
+        parsed = (logs.parsed_voltage_lines(batch).withColumn("day", F.to_date("base"))
+                  .withColumn("month", F.date_format("base", "yyyy-MM")))
         # Appending again on a replay is harmless: recomputation removes copies by (file, line_no).
-        parsed.write.mode("append").partitionBy("site_id", "day").parquet(self.raw)
-        touched = parsed.select("site_id", "day").distinct()
+        parsed.repartition("site_id", "month").write.mode("append").partitionBy("site_id", "month").parquet(self.raw)
+        touched = parsed.select("site_id", "day").distinct().checkpoint(eager=True)
         touched_sites = touched.select("site_id").distinct()
-        raw = spark.read.parquet(self.raw).join(touched, ["site_id", "day"], "left_semi")
+        months = touched.select("site_id", F.date_format("day", "yyyy-MM").alias("month")).distinct()
+        raw = (spark.read.parquet(self.raw).join(months, ["site_id", "month"], "left_semi")
+               .join(touched, ["site_id", "day"], "left_semi").drop("month"))
         recomputed = (telemetry.separate_equal_times(raw.dropDuplicates(["file", "line_no"]))
                       .select("site_id", "file", "line_no", "ts", "voltage", "unit", "relay_state", "comment",
                               telemetry.power_state(F.col("relay_state")).alias("power_on"),
@@ -52,7 +57,6 @@ class VoltageRefresh:
                               "day"))
         tag = f"{batch_id}-{uuid.uuid4().hex}"
 
-        months = touched.select("site_id", F.date_format("day", "yyyy-MM").alias("month")).distinct()
         new_series = recomputed.withColumn("month", F.date_format("day", "yyyy-MM"))
         if _exists(spark, self.series):
             kept = (spark.read.parquet(self.series).join(months, ["site_id", "month"], "left_semi")
