@@ -114,21 +114,13 @@ def session_setting_columns(acq: DataFrame, names) -> DataFrame:
         *[latest("value", "row_no", F.col("setting") == n).alias(n) for n in names])
 
 
-def waveform_settings(tasks: DataFrame, sessions: DataFrame, acq: DataFrame,
-                      modes: dict | None = None) -> DataFrame:
-    """The reported settings of each task's latest session, typed, with the waveform's mode
-    and on and off times.
-
-    ``modes`` maps measure-mode codes (exact text) to ``Resistivity``, ``IP`` or ``SP``.
-    Resistivity: on = delay + acquisition time, off = the IP off time, which is 0 outside IP.
-    SP: on 0, off the SP time. An unknown code gives NULL mode and times.
-    """
+def waveform_columns(sessions: DataFrame, acq: DataFrame, modes: dict | None = None) -> DataFrame:
+    """``(project_id, task_id, ...)``: typed reported settings of each task's latest session,
+    with the waveform's mode and on and off times (tasks with sessions only)."""
     modes = DEFAULT_MODES if modes is None else modes
     names = [s for s, _, _ in REPORTED_SETTINGS] + [SP_TIME_SETTING]
-    per_session = session_setting_columns(acq, names)
-    t = tasks.select("project_id", "task_id").distinct()
-    joined = (t.join(latest_session_of_tasks(sessions), ["project_id", "task_id"], "left")
-              .join(per_session, ["project_id", "session_id"], "left"))
+    joined = latest_session_of_tasks(sessions).join(session_setting_columns(acq, names),
+                                                    ["project_id", "session_id"], "left")
     typed = {}
     for setting, column, is_double in REPORTED_SETTINGS:
         typed[column] = trimmed_double(F.col(setting)) if is_double else F.col(setting)
@@ -145,6 +137,25 @@ def waveform_settings(tasks: DataFrame, sessions: DataFrame, acq: DataFrame,
                          on.alias("on_time_sec"), off.alias("off_time_sec"))
 
 
+WAVEFORM_COLUMNS = [c for _, c, _ in REPORTED_SETTINGS] + ["on_time_sec", "off_time_sec"]
+
+
+def waveform_settings(tasks: DataFrame, sessions: DataFrame, acq: DataFrame,
+                      modes: dict | None = None) -> DataFrame:
+    """The reported settings of each task's latest session, typed, with the waveform's mode
+    and on and off times.
+
+    ``modes`` maps measure-mode codes (exact text) to ``Resistivity``, ``IP`` or ``SP``.
+    Resistivity: on = delay + acquisition time, off = the IP off time, which is 0 outside IP.
+    SP: on 0, off the SP time. An unknown code gives NULL mode and times; a task without a
+    session gets NULL settings and an IP off time of 0.
+    """
+    t = tasks.select("project_id", "task_id").distinct()
+    out = t.join(waveform_columns(sessions, acq, modes), ["project_id", "task_id"], "left")
+    return out.select("project_id", "task_id", *[
+        F.coalesce(c, F.lit(0.0)).alias(c) if c == "ip_off_time_sec" else F.col(c) for c in WAVEFORM_COLUMNS])
+
+
 def task_lifecycle(events: DataFrame) -> DataFrame:
     """Start, completion, quit and first and last log event of each task, by row order."""
     t = instrument_time("time_text")
@@ -185,8 +196,9 @@ def task_catalog(projects: DataFrame, tasks: DataFrame, task_settings: DataFrame
 
     ``projects`` holds ``(project_id, site_id, proj_name, proj_date)`` of accepted projects.
     """
-    t = distinct_tasks(tasks.join(projects.select("project_id"), "project_id", "left_semi"))
-    t = t.join(projects.select("project_id", "proj_name", "proj_date"), "project_id")
+    cols = ["project_id", "task_id", "row_no", "site_id", "task_name", "time_text"]
+    t = distinct_tasks(tasks.select(*cols)).join(
+        projects.select("project_id", "proj_name", "proj_date"), "project_id")
     protocol = (task_setting_values(task_settings, ["ProtocolFile"])
                 .select("project_id", "task_id", after_last(F.col("ProtocolFile"), "\\").alias("protocol")))
     counts = reading_counts(readings).select("project_id", "task_id", "n_dipoles")
@@ -194,12 +206,12 @@ def task_catalog(projects: DataFrame, tasks: DataFrame, task_settings: DataFrame
            .join(contact_test_counts(tests), ["project_id", "task_id"], "left")
            .join(counts, ["project_id", "task_id"], "left")
            .join(task_lifecycle(events).drop("n_events"), ["project_id", "task_id"], "left")
-           .join(waveform_settings(t, sessions, acq, modes), ["project_id", "task_id"], "left")
+           .join(waveform_columns(sessions, acq, modes), ["project_id", "task_id"], "left")
            .join(F.broadcast(nominal_sizes(protocol_sizes, nominal_protocols)), ["site_id", "task_name"], "left"))
     n_dip = F.coalesce("n_dipoles", F.lit(0)).cast("bigint")
     nominal = F.coalesce("nominal", F.lit(0)).cast("bigint")
     pct = F.coalesce(F.try_divide(n_dip, nominal) * 100.0, F.lit(0.0))
-    return out.select(
+    return out.withColumn("ip_off_time_sec", F.coalesce("ip_off_time_sec", F.lit(0.0))).select(
         "site_id", "project_id", "proj_name", "proj_date", "task_id", "task_name", "protocol",
         configuration_of(F.col("task_name")).alias("configuration"),
         instrument_time("time_text").alias("time_created"),
