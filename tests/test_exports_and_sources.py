@@ -95,6 +95,7 @@ def test_land_project_databases_with_wal_and_corrupt(spark):
         os.makedirs(os.path.join(fleet, "s1", "projects", folder))
     _make_db(os.path.join(fleet, "s1/projects/210627_01/project.db")).close()
     keep_open = _make_db(os.path.join(fleet, "s1/projects/210628_01/project.db"), wal=True, rows_=5)
+    # A corrupt project file, made up for the test.
     with open(os.path.join(fleet, "s1/projects/210629_01/project.db"), "wb") as fh:
         fh.write(b"this file is made up for the test and is not a database")
     tables, rejects = project_db.land_project_files(spark, fleet)
