@@ -6,9 +6,12 @@ Each takes ``(spark, root)``, works on the whole table and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .embedding_dedup import similar_vectors
 from .jaccard_join import similar_documents
+from .language_id import identify_languages, language_samples
+from .source_mixing import mix_sources
 from .tables import corpus_table
 
 
@@ -20,3 +23,21 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per embedding, its component of near-duplicates within its label."""
     return similar_vectors(corpus_table(spark, root, "embeddings"))
+
+
+def _fold(divisor: int):
+    """Remainder that sets documents aside for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the labels of three quarters of them."""
+    docs = corpus_table(spark, root, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    samples = language_samples(docs.where(~held_out))
+    return identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document gives to a mix of sources with set weights."""
+    return mix_sources(corpus_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
