@@ -5,13 +5,19 @@ Each takes ``(spark, root)``, works on the whole table and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .embedding_dedup import similar_vectors
+from .fingerprints import as_text, fingerprints_of, likeness
 from .jaccard_join import similar_documents
 from .language_id import identify_languages, language_samples
+from .license_templates import scan_licenses
 from .source_mixing import mix_sources
+from .successors import with_next
 from .tables import corpus_table
 
 
@@ -41,3 +47,34 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that each document gives to a mix of sources with set weights."""
     return mix_sources(corpus_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices of every document; a full notice scores 1, a phrase alone 0.5."""
+    found = scan_licenses(corpus_table(spark, root, "documents"))
+    places, notices = F.col("phrase_places"), F.col("notice_labels")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("bigint").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", notices)), ",").alias("labels"),
+        F.when(F.size(notices) > 0, 1.0).when(F.size(places) > 0, 0.5).otherwise(0.0).alias("score"))
+
+
+def _edit_and_compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
+    edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, following)]
+    own, other, after = (fingerprints_of(t) for t in (texts, edited, following))
+    return pa.RecordBatch.from_arrays([
+        pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
+        pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
+        pa.array(as_text(own)), pa.array(as_text(other)), pa.array(likeness(own, other)), pa.array(likeness(own, after)),
+    ], names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+
+def edit_robustness(spark: SparkSession, root: str) -> DataFrame:
+    """How a document's fingerprint holds when the last quarter of its text is overwritten.
+
+    The new end comes from the start of the next document by id.
+    """
+    return with_next(corpus_table(spark, root, "documents"), _edit_and_compare,
+                     "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
