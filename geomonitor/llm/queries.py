@@ -16,9 +16,11 @@ from .fingerprints import as_text, fingerprints_of, likeness
 from .jaccard_join import similar_documents
 from .language_id import identify_languages, language_samples
 from .license_templates import scan_licenses
+from .sequence_packing import pack_documents
 from .source_mixing import mix_sources
 from .successors import with_next
 from .tables import corpus_table
+from .tokens import default_tokenizer
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +80,8 @@ def edit_robustness(spark: SparkSession, root: str) -> DataFrame:
     """
     return with_next(corpus_table(spark, root, "documents"), _edit_and_compare,
                      "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+
+
+def token_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return pack_documents(corpus_table(spark, root, "documents"), default_tokenizer())
