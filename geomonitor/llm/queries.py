@@ -16,6 +16,7 @@ from .fingerprints import as_text, fingerprints_of, likeness
 from .jaccard_join import similar_documents
 from .language_id import identify_languages, language_samples
 from .license_templates import scan_licenses
+from .personal_data import BASE_KINDS, find_personal_data, spans_as_text
 from .sequence_packing import pack_documents
 from .source_mixing import mix_sources
 from .successors import with_next
@@ -85,3 +86,10 @@ def edit_robustness(spark: SparkSession, root: str) -> DataFrame:
 def token_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_documents(corpus_table(spark, root, "documents"), default_tokenizer())
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts and places by form, and all places found."""
+    found = find_personal_data(corpus_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(spans_as_text("base"), 256).alias("base_sha256"), spans_as_text("spans").alias("spans"))
