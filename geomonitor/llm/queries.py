@@ -21,6 +21,7 @@ from .sequence_packing import pack_documents
 from .source_mixing import mix_sources
 from .successors import with_next
 from .tables import corpus_table
+from .text_scoring import score_texts
 from .tokens import default_tokenizer
 
 
@@ -93,3 +94,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find_personal_data(corpus_table(spark, root, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(spans_as_text("base"), 256).alias("base_sha256"), spans_as_text("spans").alias("spans"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document under a model of six sevenths of them."""
+    docs = corpus_table(spark, root, "documents")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scores = score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

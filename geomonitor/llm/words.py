@@ -26,6 +26,10 @@ _LOWER[65:91] += 32
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[65:91] = _IS_WORD[128:] = True
 
+#: Words that end at white space only.
+ALL_BUT_SPACE = np.ones(256, dtype=bool)
+ALL_BUT_SPACE[9:14] = ALL_BUT_SPACE[32] = False
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
@@ -75,8 +79,11 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of a slice of texts in a fixed number of passes over their bytes."""
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Hash every word of a slice of texts in a fixed number of passes over their bytes.
+
+    ``word_bytes`` tells for each byte whether it belongs to a word.
+    """
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     total = int(ends[-1] - ends[0])
     if not total:
@@ -84,7 +91,7 @@ def hash_words(texts: pa.Array) -> Words:
         return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     borders = ends[:-1][ends[:-1] < total]
