@@ -7,7 +7,7 @@ are followed in a suffix automaton of the sample, for many stretches of text at
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,26 +124,19 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _predict(languages: list[str], samples: tuple[str, ...]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsers = _parsers(samples)
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-                known = [_has_letter(t.as_py()) for t in texts]
-                if parsers:
-                    costs = _costs(pc.utf8_lower(texts), parsers)
-                    best = costs.argmin(axis=1)
-                    low = costs[np.arange(len(texts)), best]
-                    costs[np.arange(len(texts)), best] = np.inf
-                    rest = costs.min(axis=1)
-                    margin = np.where(np.isfinite(rest), 1 - low / np.maximum(rest, 1e-9), 1.0)
-                    names = [languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-                    scores = np.where(known, np.clip(margin, 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), pa.array(names), pa.array(scores)],
-                                                 names=["doc_id", "lang_pred", "score"])
-
-    return run
+def _labels(texts: pa.Array, languages: list[str], parsers: list[_Parser]) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text of a slice."""
+    known = [_has_letter(t.as_py()) for t in texts]
+    if not parsers:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    costs = _costs(pc.utf8_lower(texts), parsers)
+    every = np.arange(len(texts))
+    best = costs.argmin(axis=1)
+    low = costs[every, best]
+    costs[every, best] = np.inf
+    rest = costs.min(axis=1)
+    margin = np.where(np.isfinite(rest), 1 - low / np.maximum(rest, 1e-9), 1.0)
+    return [languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.where(known, np.clip(margin, 0, 1), 0.0)
 
 
 def language_samples(labelled: DataFrame, sample_rows: int = 300, sample_chars: int = 40_000) -> dict[str, str]:
@@ -176,5 +169,32 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     is every text when there are no samples. Other columns are ignored.
     """
     languages = sorted(samples)
-    return docs.select("doc_id", "text").mapInArrow(
-        _predict(languages, tuple(samples[k] for k in languages)), "doc_id bigint, lang_pred string, score double")
+    texts = tuple(samples[k] for k in languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, own in text_slices(batch.column("text")):
+                names, scores = _labels(own, languages, _parsers(texts))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(own)), pa.array(names), pa.array(scores)],
+                                                 names=["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
+    """The rows of ``docs`` whose text has a language; ``und`` texts go.
+
+    ``samples`` must not be empty unless ``docs`` has no labelled text; then every row stays.
+    """
+    if not samples:
+        return docs
+    languages = sorted(samples)
+    texts = tuple(samples[k] for k in languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, own in text_slices(batch.column("text")):
+                names, _ = _labels(own, languages, _parsers(texts))
+                yield batch.slice(start, len(own)).filter(pa.array([n != UNDETERMINED for n in names]))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -16,6 +16,7 @@ from .fingerprints import as_text, fingerprints_of, likeness
 from .jaccard_join import similar_documents
 from .language_id import identify_languages, language_samples
 from .license_templates import scan_licenses
+from .paragraph_dedup import repeated_passages
 from .personal_data import BASE_KINDS, find_personal_data, spans_as_text
 from .sequence_packing import pack_documents
 from .source_mixing import mix_sources
@@ -102,3 +103,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_fold(7) == 2, F.lit(False))
     scores = score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that stand in several documents, by document."""
+    return repeated_passages(corpus_table(spark, root, "documents"))

@@ -8,10 +8,15 @@ from ..session import apply_defaults, scratch_path, ship_package
 from ..tables import read_raw
 
 
-def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A corpus table under ``root``, with the session and executors ready for the operators."""
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session with the options and the executors with the code that the operators need."""
     ship_package(apply_defaults(spark))
-    return read_raw(spark, root, name)
+    return spark
+
+
+def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A corpus table under ``root``."""
+    return read_raw(prepared(spark), root, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
