@@ -29,8 +29,8 @@ FORMS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: A run without white space that holds a digit or an @ sign: what a pattern may point to.
 VALUE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-#: Characters around a value that are not part of it.
-WRAPPING = "\"'`()[]{}<>.,;:!?"
+#: Quotes, brackets and other signs before and after a value that are not part of it.
+OPENING, CLOSING = r"^[^\p{L}\p{N}+]+", r"[^\p{L}\p{N}]+$"
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -102,9 +102,8 @@ def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
                   .select("doc_id", "text_key", F.monotonically_increasing_id().alias("row"), F.when(some, F.array(*found)).alias("found")), "matches")
     entities = _entities(rows)
     by_form = entities.where("kind != 'value'").where(_holds(F.col("kind"), F.col("value"))).select("row", "kind", "start", "end")
-    trim = lambda c: F.btrim(c, F.lit(WRAPPING))
-    bare = F.length("value") - F.length(F.ltrim("value", F.lit(WRAPPING)))
-    values = entities.where("kind = 'value' and context != ''").withColumn("start", F.col("start") + bare).withColumn("value", trim(F.col("value"))) \
+    bare = F.length(F.regexp_extract("value", OPENING, 0))
+    values = entities.where("kind = 'value' and context != ''").withColumn("start", F.col("start") + bare).withColumn("value", F.regexp_replace("value", f"{OPENING}|{CLOSING}", "")) \
         .where("value != ''").withColumn("end", F.col("start") + F.length("value")).drop("kind")
     form = reduce(lambda c, k: c.when(F.col("value").rlike(f"^(?:{FORMS[k]})$") & _holds(F.lit(k), F.col("value")), F.lit(k)), FORMS, F.when(F.lit(False), F.lit("")))
     trusted = trusted_patterns(stored(values.select("context", "value", form.alias("kind")).distinct(), "contexts"), **scoring)
