@@ -80,7 +80,7 @@ def _fit(vocabulary: Vocabulary, by_rank: np.ndarray, counts: np.ndarray, most:
 
 
 def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 64 * MEMBERS, sample_texts: int = 1000,
-                sample_words: int = 600_000, block_chars: int = 64_000_000) -> DataFrame:
+                sample_words: int = 600_000, block_chars: int = 24_000_000) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``; null: empty) with a model of ``training``.
 
     Word counts cover all of ``training``. The recurrent part learns from about ``sample_texts``
