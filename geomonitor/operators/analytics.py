@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def approx_voltage_percentiles(series: DataFrame, accuracy: int = PERCENTILE_ACC
 
 def approx_resistivity_quantiles(readings: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of each task's apparent resistivities (datatype 2, channels 1..12)."""
-    rho = distinct_within(readings.where((F.col("datatype_id") == RESISTIVITY) & data_channel()),
-                          ["project_id", "task_id"])
+    rho = distinct_within(readings.where((F.col("datatype_id") == RESISTIVITY) & data_channel()
+                                         & F.col("data_value").isNotNull()), ["project_id", "task_id"])
     q = F.percentile_approx("data_value", [0.25, 0.5, 0.75], accuracy)
     return (rho.groupBy("project_id", "task_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("project_id", "task_id", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
@@ -70,41 +72,36 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-def _with_moments(state: str) -> str:
-    mean = f"(aggregate({state}.kept, 0D, (a, x) -> a + x) / size({state}.kept))"
-    var = f"(aggregate({state}.kept, 0D, (a, x) -> a + (x - {mean}) * (x - {mean})) / size({state}.kept))"
-    return (f"named_struct('kept', {state}.kept, 'rounds', {state}.rounds, 'done', {state}.done, "
-            f"'m', {mean}, 's', sqrt({var}))")
+def _clip(values: pd.Series) -> pd.DataFrame:
+    """Drop values beyond three standard deviations of the mean until none is left to drop."""
+    out = []
+    for kept in values:
+        rounds = 0
+        while True:
+            mean, sd = kept.mean(), kept.std()
+            near = np.abs(kept - mean) <= 3 * sd
+            if near.all():
+                break
+            kept, rounds = kept[near], rounds + 1
+            if not len(kept):
+                mean = sd = None
+                break
+        out.append((len(kept), mean, sd, rounds))
+    return pd.DataFrame(out, columns=["n_kept", "mean", "sd", "rounds"])
 
 
 def robust_resistivity_baseline(change: DataFrame) -> DataFrame:
     """Outlier-resistant level per site and geometry by repeated three-sigma clipping.
 
     Each group holds one value per qualifying day of the geometry, so it is bounded by the
-    calendar rather than by the data volume. The clipping runs JVM-side as a fold over the
-    group's value array: every round removes at least one value, so ``size`` rounds suffice.
+    calendar rather than by the data volume. A round costs one pass over the values left.
     """
+    clip = F.pandas_udf(_clip, "n_kept bigint, mean double, sd double, rounds int")
     groups = (change.where(F.col("rho").isNotNull()).groupBy("site_id", *GEOMETRY)
-              .agg(F.collect_list("rho").alias("vals")))
-    init = "named_struct('kept', vals, 'rounds', 0, 'done', size(vals) = 0, 'm', 0D, 's', 0D)"
-    loop = f"aggregate(sequence(1, greatest(size(vals), 1)), {init}, (st, i) -> {_apply_step('st')})"
-    out = groups.withColumn("state", F.expr(loop))
-    final = F.expr(_with_moments("state"))
-    out = out.withColumn("final", final)
-    return out.select("site_id", *GEOMETRY, F.size("vals").cast("bigint").alias("n_values"),
-                      F.size("final.kept").cast("bigint").alias("n_kept"),
-                      F.when(F.size("final.kept") > 0, F.col("final.m")).alias("mean_rho"),
-                      F.when(F.size("final.kept") > 0, F.col("final.s")).alias("sd_rho"),
-                      F.col("final.rounds").cast("int").alias("n_rounds"))
-
-
-def _apply_step(state: str) -> str:
-    """SQL of one clipping round applied to the state expression ``state``."""
-    with_m = _with_moments(state)
-    keep = "filter(mm.kept, x -> abs(x - mm.m) <= 3 * mm.s)"
-    return (f"transform(array({with_m}), mm -> IF(mm.done, mm, named_struct("
-            f"'kept', {keep}, 'rounds', mm.rounds + IF(size({keep}) < size(mm.kept), 1, 0), "
-            f"'done', size({keep}) = size(mm.kept), 'm', 0D, 's', 0D)))[0]")
+              .agg(F.collect_list("rho").alias("vals")).withColumn("clipped", clip("vals")))
+    return groups.select("site_id", *GEOMETRY, F.size("vals").cast("bigint").alias("n_values"),
+                         F.col("clipped.n_kept").alias("n_kept"), F.col("clipped.mean").alias("mean_rho"),
+                         F.col("clipped.sd").alias("sd_rho"), F.col("clipped.rounds").alias("n_rounds"))
 
 
 def timed_tests(tests: DataFrame) -> DataFrame:
@@ -192,21 +189,24 @@ def measurement_qc(tasks: DataFrame, readings: DataFrame, measures: DataFrame, n
                       (F.col("n_tasks") == 1).alias("contact_test_only"))
 
 
-def battery_voltage_forecast(stats: DataFrame, fit_days: int = 30, horizon_days: int = 7) -> DataFrame:
-    """Linear trend of each site's daily minimum voltage over its last ``fit_days`` days and
-    the forecast minimum for the next ``horizon_days`` days.
+def battery_voltage_forecast(stats: DataFrame, half_life_days: int = 30, horizon_days: int = 7) -> DataFrame:
+    """Linear trend of each site's daily minimum voltage over its whole history and the forecast
+    minimum for the next ``horizon_days`` days.
 
-    The least-squares fit is an aggregate (``regr_slope``/``regr_intercept``) per site, so the
-    history is never collected anywhere.
+    A day counts half as much as one ``half_life_days`` later, so the trend is a recent one. The
+    weighted least-squares fit is an aggregate per site; the history is never collected anywhere.
     """
     valid = stats.where(F.col("voltage_min").isNotNull())
     last = valid.groupBy("site_id").agg(F.max("day").alias("last_day"))
-    recent = (valid.join(last, "site_id").where(F.datediff("last_day", "day") < fit_days)
-              .withColumn("x", F.datediff("day", "last_day").cast("double")))
-    fit = recent.groupBy("site_id", "last_day").agg(
-        F.regr_slope("voltage_min", "x").alias("slope_per_day"),
-        F.regr_intercept("voltage_min", "x").alias("intercept"),
-        F.count(F.lit(1)).alias("n_days_fit"))
+    x, y = F.datediff("day", "last_day").cast("double"), F.col("voltage_min")
+    w = F.pow(F.lit(0.5), -x / half_life_days)
+    sums = valid.join(last, "site_id").groupBy("site_id", "last_day").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"), F.count(F.lit(1)).alias("n_days_fit"))
+    slope = F.when(F.col("n_days_fit") > 1, (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"))
+                   / (F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")))
+    fit = sums.withColumn("slope_per_day", slope).withColumn(
+        "intercept", (F.col("wy") - F.coalesce("slope_per_day", F.lit(0.0)) * F.col("wx")) / F.col("w"))
     steps = F.sequence(F.lit(1), F.lit(horizon_days))
     out = fit.select("site_id", "last_day", "slope_per_day", "intercept", "n_days_fit", F.explode(steps).alias("h"))
     return out.select("site_id", F.date_add("last_day", F.col("h")).alias("forecast_day"),

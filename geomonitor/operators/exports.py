@@ -48,8 +48,9 @@ def inversion_dat_documents(tasks: DataFrame, readings: DataFrame, dipoles: Data
     out = t.join(bodies, ["project_id", "task_id"], "left")
     n = F.coalesce("n_rows", F.lit(0)).cast("bigint")
     flag = "0" if datatype == "resistivity" else "1"
-    header = F.concat_ws("\n", F.col("project_id"), F.format_string("%.2f", F.col("spacing_x")), F.lit(DAT_ARRAY_TYPE),
-                         F.col("array_code").cast("string"), F.lit(DAT_MEASUREMENT_LINE), F.lit(flag), n.cast("string"),
+    missing = F.lit("nan")
+    header = F.concat_ws("\n", F.col("project_id"), F.coalesce(F.when(F.col("spacing_x").isNotNull(), F.format_string("%.2f", F.col("spacing_x"))), missing), F.lit(DAT_ARRAY_TYPE),
+                         F.coalesce(F.col("array_code").cast("string"), missing), F.lit(DAT_MEASUREMENT_LINE), F.lit(flag), n.cast("string"),
                          *[F.lit(v) for v in DAT_AFTER_COUNT])
     trailer = F.lit("\n".join(["0"] * DAT_TRAILER_LINES))
     doc = F.concat_ws("\n", header, F.col("body"), trailer)
@@ -69,13 +70,19 @@ def topography_blocks(topography: DataFrame) -> DataFrame:
 
 def ohm_documents(tasks: DataFrame, readings: DataFrame, dipoles: DataFrame, measures: DataFrame,
                   topography: DataFrame) -> DataFrame:
-    """One ``.ohm`` document per task with resistivity rows: sensors (topography), then data."""
-    rows = task_readings(readings.where(F.col("datatype_id") == RESISTIVITY), dipoles, measures)
+    """One ``.ohm`` document per task with resistivity readings: sensors (topography), then data.
+
+    A task whose readings are all negative gets a document with no data lines.
+    """
+    resistivity = readings.where(F.col("datatype_id") == RESISTIVITY)
+    measured = resistivity.select("project_id", "task_id").distinct()
+    rows = task_readings(resistivity, dipoles, measures)
     rows = rows.where(F.col("data_value") >= 0)
     line = F.concat_ws(" ", *[double_text(F.col(f"{e}_pos_x")) for e in "abmn"], double_text(F.col("data_value")))
     bodies = _lines_desc(rows, ["project_id", "task_id"], line)
     sites = distinct_tasks(tasks).select("project_id", "task_id", "site_id")
-    out = bodies.join(sites, ["project_id", "task_id"]).join(topography_blocks(topography), "site_id", "left")
+    out = measured.join(sites, ["project_id", "task_id"]).join(bodies, ["project_id", "task_id"], "left") \
+        .withColumn("n_rows", F.coalesce("n_rows", F.lit(0))).join(topography_blocks(topography), "site_id", "left")
     n_sensors = F.coalesce("n_sensors", F.lit(0)).cast("bigint")
     doc = F.concat_ws("\n", F.concat(n_sensors.cast("string"), F.lit("# Number of sensors")), F.lit("#x z"),
                       F.col("topo_text"), F.concat(F.col("n_rows").cast("string"), F.lit("# Number of data")),

@@ -80,6 +80,6 @@ def contact_status_accuracy(spark: SparkSession, root: str, split_date: dt.date
     return models.accuracy(models.predict_contact_status(model, features, split_date))
 
 
-def battery_voltage_forecast(spark: SparkSession, root: str, fit_days: int = 30, horizon_days: int = 7) -> DataFrame:
+def battery_voltage_forecast(spark: SparkSession, root: str, half_life_days: int = 30, horizon_days: int = 7) -> DataFrame:
     stats = telemetry.daily_battery_stats(telemetry.voltage_series(FleetTables(spark, root).raw("logger_lines")))
-    return an.battery_voltage_forecast(stats, fit_days, horizon_days)
+    return an.battery_voltage_forecast(stats, half_life_days, horizon_days)

@@ -79,7 +79,8 @@ def project_names(files: DataFrame, explicit: DataFrame | None = None) -> DataFr
     An explicit ``(path, name)`` wins, else the unchanged, non-empty content of the
     ``<stem>_name.txt`` sidecar in the same folder, else NULL.
     """
-    dbs = project_db_files(files).select(
+    in_folder = F.col("path").rlike(r"^/fleet/[^/]+/projects/[^/]+/")
+    dbs = project_db_files(files).where(in_folder).select(
         "path", F.regexp_replace("path", r"\.db$", "_name.txt").alias("sidecar"))
     sidecars = files.select(F.col("path").alias("sidecar"), F.col("content").alias("sidecar_text"))
     out = dbs.join(sidecars, "sidecar", "left")

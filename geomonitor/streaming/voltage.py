@@ -43,12 +43,14 @@ class VoltageRefresh:
         spark = self.spark
         parsed = (logs.parsed_voltage_lines(batch).withColumn("day", F.to_date("base"))
                   .withColumn("month", F.date_format("base", "yyyy-MM")))
+        if parsed.isEmpty():
+            return
         # Appending again on a replay is harmless: recomputation removes copies by (file, line_no).
         parsed.repartition("site_id", "month").write.mode("append").partitionBy("site_id", "month").parquet(self.raw)
         touched = parsed.select("site_id", "day").distinct().checkpoint(eager=True)
         touched_sites = touched.select("site_id").distinct()
         months = touched.select("site_id", F.date_format("day", "yyyy-MM").alias("month")).distinct()
-        raw = (spark.read.parquet(self.raw).join(months, ["site_id", "month"], "left_semi")
+        raw = (spark.read.schema(parsed.schema).parquet(self.raw).join(months, ["site_id", "month"], "left_semi")
                .join(touched, ["site_id", "day"], "left_semi").drop("month"))
         recomputed = (telemetry.separate_equal_times(raw.dropDuplicates(["file", "line_no"]))
                       .select("site_id", "file", "line_no", "ts", "voltage", "unit", "relay_state", "comment",
