@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .bucket_links import bucket_links, jaccard_at_least
 from .components import components
-from .tables import stored
+from .tables import never_null, stored
 from .words import hash_shingles, hash_words, mix, shingle_sets, text_slices
 
 
@@ -140,10 +140,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near-duplicates: one row of each group found by ``similar_documents``."""
-    kept = similar_documents(docs, **options).where("kept").select("doc_id", "text_key").distinct()
-    key = F.xxhash64("text")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), docs["doc_id"].cast("bigint").alias("id"), key.alias("key"))
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    chosen = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi")
+    # The join and the window use the same keys, so the texts move once.
+    kept = similar_documents(docs, **options).where("kept").select(never_null("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), never_null("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     one = Window.partitionBy("id", "key").orderBy(F.lit(0))
-    return chosen.withColumn("copy", F.row_number().over(one)).where("copy = 1").select("row.*")
+    return rows.join(kept, ["id", "key"], "left_semi").withColumn("copy", F.row_number().over(one)).where("copy = 1").select("row.*")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import never_null, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -86,11 +86,12 @@ def mix_sources(docs: DataFrame, most: float = 3.0, seed: int = 1, steps: int =
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix_sources`` takes it."""
-    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("mix_id"), F.col("text_key").alias("mix_key"), F.col("source").alias("mix_source")) \
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"), F.col("source").alias("from"))
-    found = rows.join(copies, F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("key") == F.col("mix_key")) & F.col("from").eqNullSafe(F.col("mix_source")))
+    keys = ["id", "key", "from"]
+    copies = mix_sources(docs, **options).select(never_null("doc_id").alias("id"), F.col("text_key").alias("key"), never_null("source").alias("from"), "copies") \
+        .groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), never_null("doc_id").alias("id"), F.xxhash64("text").alias("key"), never_null("source").alias("from"))
+    found = rows.join(copies, keys)
     # Rows repeated in full share their copies: the first ones take what does not divide evenly.
-    place = F.row_number().over(Window.partitionBy("id", "key", "from").orderBy(F.lit(0)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
     own = F.floor((F.col("copies") + F.col("rows") - F.col("place")) / F.col("rows")).cast("int")
     return found.withColumn("place", place).withColumn("own", own).where("own > 0").select(F.explode(F.array_repeat("row", F.col("own"))).alias("row")).select("row.*")

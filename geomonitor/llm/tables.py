@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import apply_defaults, scratch_path, ship_package
 from ..tables import read_raw
@@ -19,6 +20,11 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(prepared(spark), root, name)
 
 
+def never_null(column: str) -> Column:
+    """A column's value as text, with a value of its own for null: a key for plain joins and windows."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder and read back.
 
