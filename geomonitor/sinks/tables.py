@@ -1,9 +1,11 @@
 """Table writers with the replacement guarantees the jobs need.
 
 * ``write_new_version``: a full rebuild is written to a new version folder and then made
-  current by rewriting one small pointer file with a rename, so readers switch from the old
+  current by creating one small marker file with a rename, so readers switch from the old
   copy to the new one atomically and never see a half-written table. Old versions are left in
   place for the operator's retention policy.
+* ``append_version``: new rows are published beside the current version in the same way;
+  nothing stored is read or written again.
 * ``replace_partitions``: dynamic partition overwrite; only partitions present in the new
   rows are replaced.
 """
@@ -17,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
+# Version folders are partitions of this column, so that several can be read as one table.
+VERSION_COLUMN = "table_version"
+FULL, ADDED = "v", "a"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,68 +30,79 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _version_name() -> str:
-    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _version_name(kind: str = FULL) -> str:
+    return f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_new_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
                       sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and make it current.
+    """Write ``df`` as a new version of the table at ``path`` and make it current."""
+    return _publish(df, path, FULL, partition_by, sort_within)
 
-    The data goes to ``<path>/<version>/``; afterwards an empty marker
-    ``<path>/_versions/<version>`` is created by renaming a staged file to its unique name.
-    The latest marker names the current version, so the switch is one atomic rename and
-    nothing is ever overwritten or removed.
+
+def append_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   sort_within: list[str] | None = None) -> str:
+    """Add the rows of ``df`` to the current version of the table at ``path``."""
+    return _publish(df, path, ADDED, partition_by, sort_within)
+
+
+def _publish(df: DataFrame, path: str, kind: str, partition_by: list[str] | None, sort_within: list[str] | None) -> str:
+    """Write ``df`` to a folder of its own, then publish it.
+
+    An empty marker ``<path>/_versions/<version>`` is created by renaming a staged file to its
+    unique name. The latest marker of a full version and all later additions name the current
+    table, so the switch is one atomic rename and nothing is ever overwritten or removed.
+    Rows of one partition may be spread over several tasks where it is large.
     """
     spark = df.sparkSession
     root = path.rstrip("/")
-    version = _version_name()
-    out = df.repartition(*partition_by) if partition_by else df
+    version = _version_name(kind)
+    folder = f"{root}/{VERSION_COLUMN}={version}"
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{version}")
+    writer.parquet(folder)
     fs, staged = _fs(spark, f"{root}/{VERSIONS}/_staged-{uuid.uuid4().hex}")
     fs.create(staged, False).close()
     _, marker = _fs(spark, f"{root}/{VERSIONS}/{version}")
     if not fs.rename(staged, marker):
         raise RuntimeError(f"could not publish version {version} of {root}")
-    return f"{root}/{version}"
+    return folder
 
 
-def current_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the current version of the table at ``path``; None when it has none."""
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the current table at ``path``: the last full version and what was added since."""
     root = path.rstrip("/")
     fs, versions = _fs(spark, f"{root}/{VERSIONS}")
     if not fs.exists(versions):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(versions)]
-    names = sorted(n for n in names if n.startswith("v-"))
-    return f"{root}/{names[-1]}" if names else None
+    names = sorted((n for n in names if n.startswith((f"{FULL}-", f"{ADDED}-"))), key=lambda n: n[2:])
+    full = [i for i, n in enumerate(names) if n.startswith(FULL)]
+    return [f"{root}/{VERSION_COLUMN}={n}" for n in names[full[-1] if full else 0:]]
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The current version of a table written by ``write_new_version`` (None if none)."""
-    target = current_version_path(spark, path)
-    if target is None:
+    """The current table at ``path`` as published by this module (None if none).
+
+    ``schema`` may name some of the columns only; it is needed where the table may be empty.
+    """
+    folders = current_folders(spark, path)
+    if not folders:
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", path.rstrip("/"))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(target)
+    return reader.parquet(*folders).drop(VERSION_COLUMN)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that occur in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 MANIFEST_SCHEMA = "folder string, file_name string, path string, n_bytes bigint"

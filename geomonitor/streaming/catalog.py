@@ -2,46 +2,68 @@
 
 A project whose folder is already in the stored catalog of its site is never read again;
 projects that were rejected or had no tasks give no catalog rows and so are tried again on
-the next batch run. Each refresh publishes ``stored + new`` as a new catalog version.
+the next batch run. A refresh reads the tables for its new projects only and adds their tasks
+to the stored catalog, whose files stay as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.catalog import CATALOG_COLUMNS
-from ..sinks import read_current, write_new_version
+from ..operators.catalog import task_catalog
+from ..session import scratch_path
+from ..sinks import append_version, read_current, write_new_version
 from ..sources import listing
 from ..tables import FleetTables
 
+PROJECT_SCHEMA = "project_id string, site_id string, proj_name string, proj_date date"
 
-def stored_catalog(spark: SparkSession, catalog_path: str) -> DataFrame | None:
-    stored = read_current(spark, catalog_path)
-    return None if stored is None else stored.select(*CATALOG_COLUMNS)
 
+def new_projects(f: FleetTables, files: DataFrame, catalog_path: str, force: bool = False,
+                 min_date=listing.DEFAULT_MIN_DATE) -> DataFrame:
+    """Accepted projects in ``files`` that have tasks and whose folder the stored catalog lacks.
 
-def new_project_rows(f: FleetTables, files: DataFrame, stored: DataFrame | None,
-                     min_date=listing.DEFAULT_MIN_DATE, nominal_protocols=None, modes=None) -> DataFrame:
-    """Catalog rows of accepted projects in ``files`` whose folder the stored catalog lacks."""
-    from ..operators import catalog as cat
-
+    They are stored, as every table is filtered by them.
+    """
+    spark = f.spark
     projects = listing.accepted_projects(files, min_date)
+    stored = None if force else read_current(spark, catalog_path, "site_id string, proj_name string")
     if stored is not None:
-        projects = projects.join(stored.select("site_id", "proj_name").distinct(), ["site_id", "proj_name"], "left_anti")
-    return cat.task_catalog(
-        projects, f.raw("survey_tasks"), f.raw("task_settings"), f.raw("acq_sessions"), f.raw("acq_settings"),
-        f.raw("readings"), f.raw("electrode_tests"), f.raw("instrument_events"),
-        listing.protocol_sizes(f.project_files), nominal_protocols, modes)
+        projects = projects.join(stored.distinct(), ["site_id", "proj_name"], "left_anti")
+    path = scratch_path(spark, "new-projects")
+    projects.join(f.raw("survey_tasks").select("project_id"), "project_id", "left_semi").write.parquet(path)
+    return spark.read.schema(PROJECT_SCHEMA).parquet(path)
+
+
+def catalog_rows(f: FleetTables, projects: DataFrame, nominal_protocols=None, modes=None) -> DataFrame:
+    """Catalog rows of ``projects``, from their rows of each table alone."""
+    ids = projects.select("project_id")
+    own = [f.raw(name).join(ids, "project_id", "left_semi") for name in (
+        "survey_tasks", "task_settings", "acq_sessions", "acq_settings", "readings", "electrode_tests", "instrument_events")]
+    return task_catalog(projects, *own, listing.protocol_sizes(f.project_files), nominal_protocols, modes)
+
+
+def refresh(f: FleetTables, files: DataFrame, catalog_path: str, force: bool = False,
+            min_date=listing.DEFAULT_MIN_DATE, **params) -> None:
+    """Add the tasks of the new projects in ``files`` to the stored catalog; ``force`` rebuilds it."""
+    projects = new_projects(f, files, catalog_path, force, min_date)
+    if force or not projects.isEmpty():
+        publish = write_new_version if force else append_version
+        publish(catalog_rows(f, projects, **params), catalog_path, ["site_id"], ["project_id", "task_id"])
+
+
+def stored_catalog(f: FleetTables, catalog_path: str) -> DataFrame:
+    """The stored catalog; no rows where nothing was stored yet."""
+    schema = catalog_rows(f, f.spark.createDataFrame([], PROJECT_SCHEMA)).schema
+    stored = read_current(f.spark, catalog_path, schema)
+    return f.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
 def refresh_batch(spark: SparkSession, root: str, catalog_path: str, force: bool = False, **params) -> DataFrame:
-    """Append the tasks of unseen projects to the stored catalog (``force`` rebuilds it)."""
+    """Refresh the catalog at ``catalog_path`` from everything landed under ``root`` and return it."""
     f = FleetTables(spark, root)
-    stored = None if force else stored_catalog(spark, catalog_path)
-    new = new_project_rows(f, f.project_files, stored, **params)
-    result = new if stored is None else stored.unionByName(new)
-    write_new_version(result, catalog_path, ["site_id"], ["project_id", "task_id"])
-    return read_current(spark, catalog_path)
+    refresh(f, f.project_files, catalog_path, force, **params)
+    return stored_catalog(f, catalog_path)
 
 
 class CatalogStream:
@@ -55,11 +77,7 @@ class CatalogStream:
         self.params = params
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.fleet.spark
-        stored = stored_catalog(spark, self.catalog_path)
-        new = new_project_rows(self.fleet, batch, stored, **self.params)
-        result = new if stored is None else stored.unionByName(new)
-        write_new_version(result, self.catalog_path, ["site_id"], ["project_id", "task_id"])
+        refresh(self.fleet, batch, self.catalog_path, **self.params)
 
     def start(self, listing_stream: DataFrame, checkpoint: str):
         return listing_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

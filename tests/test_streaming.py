@@ -1,13 +1,16 @@
+import glob
 import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import data_dir, rows
+from pyspark.sql import functions as F
 
 from geomonitor.plans import catalog as cat
 from geomonitor.plans import telemetry as tel
-from geomonitor.streaming.catalog import refresh_batch
+from geomonitor.sinks.tables import current_folders
+from geomonitor.streaming.catalog import CatalogStream, refresh_batch, stored_catalog
 from geomonitor.streaming.sources import run_available, table_stream
 from geomonitor.streaming.voltage import VoltageRefresh
 
@@ -53,3 +56,34 @@ def test_catalog_refresh_adds_nothing_on_rerun(spark):
     again = refresh_batch(spark, root, path).count()
     full = cat.build_task_catalog(spark, root).count()
     assert first == again == full
+
+
+def test_catalog_refresh_in_batches_equals_one_build(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
+    stream = CatalogStream(spark, root, path)
+    files = stream.fleet.project_files
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    with_tasks = cat.build_task_catalog(spark, root).select("project_id").distinct()
+    folders = sorted(r[0] for r in files.where("path like '%.db'").join(
+        with_tasks, F.col("path").endswith(F.col("project_id")), "left_semi").select(folder).distinct().collect())
+    assert len(folders) >= 3
+    published = []
+    for batch in (0, 1, 1, 2):  # the second batch is replayed
+        before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*/*.parquet")}
+        stream.process(files.where(folder.isin(folders[batch::3])), batch)
+        assert before.items() <= {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*/*.parquet")}.items()
+        published.append(len(current_folders(spark, path)))
+    assert published == [1, 2, 2, 3]
+    stored, built = stored_catalog(stream.fleet, path), cat.build_task_catalog(spark, root)
+    assert stored.columns == built.columns
+    assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
+    rebuilt = refresh_batch(spark, root, path, force=True)
+    assert len(current_folders(spark, path)) == 1 and rebuilt.exceptAll(built).isEmpty() and rebuilt.count() == built.count()
+
+
+def test_catalog_refresh_without_projects_is_empty(spark, tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
+    root = tables.complete()
+    assert refresh_batch(spark, root, path).count() == 0
+    assert refresh_batch(spark, root, path, force=True).count() == 0
