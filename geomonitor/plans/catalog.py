@@ -74,14 +74,15 @@ def rejected_projects(spark: SparkSession, root: str, min_date=listing.DEFAULT_M
         F.col("reason").isNotNull())
 
 
-def write_task_catalog(spark: SparkSession, root: str, out_path: str, **params) -> str:
+def write_task_catalog(spark: SparkSession, root: str, out_path: str,
+                       min_date: dt.date | str = listing.DEFAULT_MIN_DATE, **params) -> str:
     """Build the catalog and publish it as the new current version, partitioned by site.
 
     Rejected project files are written beside it (``<out_path>_rejects``) in the same way.
     """
-    catalog = build_task_catalog(spark, root, **params)
+    catalog = build_task_catalog(spark, root, min_date, **params)
     written = write_new_version(catalog, out_path, ["site_id"], ["project_id", "task_id"])
-    write_new_version(rejected_projects(spark, root), f"{out_path.rstrip('/')}_rejects", ["site_id"])
+    write_new_version(rejected_projects(spark, root, min_date), f"{out_path.rstrip('/')}_rejects", ["site_id"])
     return written
 
 

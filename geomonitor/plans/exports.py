@@ -5,45 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import exports
-from ..sinks import write_documents
+from ..session import scratch_path
+from ..sinks import read_current, write_documents, write_new_version
 from ..sources import listing
 from ..tables import FleetTables
 from .catalog import task_catalog_of
 
 
-def export_inversion_dat(spark: SparkSession, root: str, datatype: str = "resistivity",
-                         exclude_negative: bool = True) -> DataFrame:
+def _inversion_dat(spark: SparkSession, root: str, datatype: str = "resistivity", exclude_negative: bool = True) -> DataFrame:
     f = FleetTables(spark, root)
-    docs = exports.inversion_dat_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"),
+    return exports.inversion_dat_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"),
                                            f.raw("survey_measures"), datatype, exclude_negative)
-    return docs.drop("site_id")
 
 
-def export_ohm_files(spark: SparkSession, root: str) -> DataFrame:
+def _ohm(spark: SparkSession, root: str) -> DataFrame:
     f = FleetTables(spark, root)
-    docs = exports.ohm_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"), f.raw("survey_measures"),
+    return exports.ohm_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"), f.raw("survey_measures"),
                                  listing.read_topography(f.project_files))
-    return docs.drop("site_id")
 
 
-def export_info_files(spark: SparkSession, root: str) -> DataFrame:
-    return exports.info_documents(task_catalog_of(FleetTables(spark, root))).drop("site_id")
+def _info(spark: SparkSession, root: str) -> DataFrame:
+    return exports.info_documents(task_catalog_of(FleetTables(spark, root)))
 
 
 def write_inversion_dat(spark: SparkSession, root: str, out_path: str, **params) -> DataFrame:
     """Write every ``.dat`` document into a folder per site; returns the file manifest."""
-    f = FleetTables(spark, root)
-    docs = exports.inversion_dat_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"),
-                                           f.raw("survey_measures"), **params)
-    return write_documents(docs, out_path)
+    return write_documents(_inversion_dat(spark, root, **params), out_path)
 
 
 def write_ohm_files(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    f = FleetTables(spark, root)
-    docs = exports.ohm_documents(f.raw("survey_tasks"), f.raw("readings"), f.raw("dipoles"), f.raw("survey_measures"),
-                                 listing.read_topography(f.project_files))
-    return write_documents(docs, out_path)
+    return write_documents(_ohm(spark, root), out_path)
 
 
 def write_info_files(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    return write_documents(exports.info_documents(task_catalog_of(FleetTables(spark, root))), out_path)
+    return write_documents(_info(spark, root), out_path)
+
+
+def _exported(docs: DataFrame, name: str, out_path: str | None) -> DataFrame:
+    """Store ``docs`` as a table, write the files from it and return it."""
+    spark = docs.sparkSession
+    out = out_path or scratch_path(spark, name)
+    table = f"{out.rstrip('/')}/_documents"
+    write_new_version(docs, table, ["site_id"])
+    stored = read_current(spark, table, docs.schema).select(*docs.columns)
+    write_documents(stored, out)
+    return stored.drop("site_id")
+
+
+def export_inversion_dat(spark: SparkSession, root: str, out_path: str | None = None, **params) -> DataFrame:
+    """Write the ``.dat`` files below ``out_path`` (scratch space by default); returns the documents."""
+    return _exported(_inversion_dat(spark, root, **params), "inversion-dat", out_path)
+
+
+def export_ohm_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the ``.ohm`` files; returns the documents."""
+    return _exported(_ohm(spark, root), "ohm-files", out_path)
+
+
+def export_info_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the summary files; returns the documents."""
+    return _exported(_info(spark, root), "info-files", out_path)

@@ -1,0 +1,52 @@
+"""Batch jobs that store their result and return the stored table.
+
+Each job builds its table, publishes it at ``out_path`` (a new place in scratch space by
+default) and reads it back, so that what follows does not compute it again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import scratch_path
+from ..sinks import read_current
+from . import acquisitions, catalog, telemetry
+
+
+def _published(spark: SparkSession, root: str, out_path: str | None, build: Callable, write: Callable) -> DataFrame:
+    out = out_path or scratch_path(spark, build.__name__)
+    write(spark, root, out)
+    built = build(spark, root)  # not run; it names the columns
+    return read_current(spark, out, built.schema).select(*built.columns)
+
+
+def task_catalog(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The task catalog by site, with rejected project files beside it."""
+    return _published(spark, root, out_path, catalog.build_task_catalog, catalog.write_task_catalog)
+
+
+def voltage_series(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The battery series by site and month, with rejected lines beside it."""
+    return _published(spark, root, out_path, telemetry.build_voltage_series, telemetry.write_voltage_series)
+
+
+def daily_battery_stats(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Daily battery statistics by site."""
+    return _published(spark, root, out_path, telemetry.build_daily_battery_stats, telemetry.write_daily_battery_stats)
+
+
+def temperature_series(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The temperature series, sorted by time."""
+    return _published(spark, root, out_path, telemetry.build_temperature_series, telemetry.write_temperature_series)
+
+
+def instant_explainer(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """What happened at each probed instant, by site."""
+    return _published(spark, root, out_path, telemetry.instant_explainer, telemetry.write_instant_explainer)
+
+
+def acquisition_day_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The report of each acquisition day, by site."""
+    return _published(spark, root, out_path, acquisitions.acquisition_day_report, acquisitions.write_acquisition_day_report)

@@ -115,13 +115,17 @@ def write_documents(docs: DataFrame, path: str, folder_col: str = "site_id") ->
     tasks that hold the documents, through Arrow's file system layer (local, HDFS or object
     stores), so nothing passes through the driver. Returns the manifest of written files.
     """
-    root = path.rstrip("/")
+    # With the scheme of Spark's default file system where the path has none.
+    fs, folder = _fs(docs.sparkSession, path)
+    root = fs.makeQualified(folder).toString()
+    # Arrow names two file systems differently.
+    uri = root.replace("file:/", "file:///", 1) if root.startswith("file:/") and not root.startswith("file://") else root.replace("s3a://", "s3://", 1)
 
     def write(batches):
         import pandas as pd
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
         for pdf in batches:
             rows = []
             for folder, name, text in zip(pdf["folder"], pdf["file_name"], pdf["document"]):

@@ -2,7 +2,8 @@
 
 Three kinds exist: the task catalog, the voltage series and the daily battery statistics,
 one file per site. Each file is decoded by the task that holds it (Arrow IPC), its columns
-renamed to this library's names and cast to an explicit schema.
+renamed to this library's names and cast to an explicit schema. Catalog archives hold their
+times as text; text that is no time becomes NULL.
 """
 
 from __future__ import annotations
@@ -51,45 +52,46 @@ ARCHIVE_SCHEMAS = {
 
 
 def read_feather_archives(spark: SparkSession, path: str, kind: str, glob: str = "*.feather") -> DataFrame:
-    """All archives of one ``kind`` below ``path``, with ``archive`` (file path) added."""
-    from pyspark.sql.types import StructField, StructType, StringType
+    """All archives of one ``kind`` below ``path``, with ``archive`` (file path) and ``error`` added.
 
+    An archive that cannot be decoded gives one row that holds only these two.
+    """
     names = ARCHIVE_COLUMNS[kind]
     target = spark.createDataFrame([], ARCHIVE_SCHEMAS[kind]).schema
-    out_schema = StructType([StructField("archive", StringType())] + list(target.fields))
+    # Times pass through text, as archives hold them in either form.
+    as_text = {f.name for f in target if f.dataType.typeName() in ("date", "timestamp")}
+    decoded = [(f.name, "string" if f.name in as_text else f.dataType.simpleString()) for f in target]
 
     def decode(batches):
         import pyarrow as pa
         import pyarrow.ipc as ipc
 
-        arrow_target = pa.schema([pa.field("archive", pa.string())] + [
-            pa.field(f.name, _arrow_type(f.dataType)) for f in target.fields])
+        types = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "int": pa.int32()}
+        schema = pa.schema([(name, types[t]) for name, t in [("archive", "string"), ("error", "string"), *decoded]])
+
+        def column(table, field):
+            if field.name not in table.column_names:
+                return pa.nulls(table.num_rows, field.type)
+            values = table.column(field.name)
+            if pa.types.is_timestamp(values.type):
+                values = values.cast(pa.timestamp("us"), safe=False)
+            return values.cast(field.type, safe=False)
+
         for batch in batches:
             for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                table = ipc.open_file(pa.BufferReader(content)).read_all()
-                table = table.rename_columns([names.get(c, c) for c in table.column_names])
-                cols = [pa.array([p] * table.num_rows, pa.string())]
-                for field in list(arrow_target)[1:]:
-                    if field.name in table.column_names:
-                        col = table.column(field.name)
-                        if pa.types.is_timestamp(field.type) and pa.types.is_timestamp(col.type) and col.type.tz is None:
-                            col = col.cast(pa.timestamp(col.type.unit, tz="UTC"))
-                        cols.append(col.cast(field.type, safe=False))
-                    else:
-                        cols.append(pa.nulls(table.num_rows, field.type))
-                yield from pa.Table.from_arrays(cols, schema=arrow_target).to_batches()
+                try:
+                    table = ipc.open_file(pa.BufferReader(content)).read_all()
+                    table = table.rename_columns([names.get(c, c) for c in table.column_names])
+                    columns = [pa.array([p] * table.num_rows, pa.string()), pa.nulls(table.num_rows, pa.string()),
+                               *(column(table, field) for field in list(schema)[2:])]
+                except pa.ArrowException as e:
+                    columns = [pa.array([p]), pa.array([str(e)]), *(pa.nulls(1, field.type) for field in list(schema)[2:])]
+                yield from pa.Table.from_arrays(columns, schema=schema).to_batches()
 
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
              .load(path).select("path", "content"))
-    return files.mapInArrow(decode, out_schema)
-
-
-def _arrow_type(dt):
-    import pyarrow as pa
-    from pyspark.sql import types as T
-
-    return {T.DateType: pa.date32(), T.TimestampType: pa.timestamp("us", tz="UTC"), T.DoubleType: pa.float64(),
-            T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string()}[type(dt)]
+    rows = files.mapInArrow(decode, ", ".join(f"{n} {t}" for n, t in [("archive", "string"), ("error", "string"), *decoded]))
+    return rows.select("archive", "error", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target])
 
 
 def site_of_archive(col: str = "archive"):
