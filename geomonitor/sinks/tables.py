@@ -30,6 +30,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def _version_name(kind: str = FULL) -> str:
     return f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

@@ -17,15 +17,10 @@ from pyspark.sql import functions as F
 from ..operators import telemetry
 from ..session import checkpoint_root
 from ..sinks import replace_partitions
+from ..sinks.tables import path_exists
 from ..sources import logs
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class VoltageRefresh:
     """Tables kept under ``out``: ``raw`` (parsed lines, by site and month), ``series`` (by site and month),
     ``stats`` (by site), plus a private staging area."""
@@ -60,7 +55,7 @@ class VoltageRefresh:
         tag = f"{batch_id}-{uuid.uuid4().hex}"
 
         new_series = recomputed.withColumn("month", F.date_format("day", "yyyy-MM"))
-        if _exists(spark, self.series):
+        if path_exists(spark, self.series):
             kept = (spark.read.parquet(self.series).join(months, ["site_id", "month"], "left_semi")
                     .withColumn("day", F.to_date("ts"))
                     .join(touched, ["site_id", "day"], "left_anti"))
@@ -71,7 +66,7 @@ class VoltageRefresh:
 
         series_now = spark.read.parquet(self.series).join(months, ["site_id", "month"], "left_semi")
         day_stats = telemetry.daily_battery_stats(series_now).join(touched, ["site_id", "day"], "left_semi")
-        if _exists(spark, self.stats):
+        if path_exists(spark, self.stats):
             kept_stats = (spark.read.parquet(self.stats).join(touched_sites, "site_id", "left_semi")
                           .join(touched, ["site_id", "day"], "left_anti"))
             day_stats = day_stats.unionByName(kept_stats.select(*day_stats.columns))

@@ -49,9 +49,9 @@ def test_names_need_a_project_folder(spark):
 
 
 def test_progress_counts_dipoles_of_readings_without_a_task(spark):
-    counts = spark.createDataFrame([("p", None, 3, 9)], "project_id string, task_id bigint, n_readings bigint, last_measure_id bigint")
-    dipoles = spark.createDataFrame([("p", None, 2)], "project_id string, task_id bigint, n_dipoles bigint")
-    assert rows(task_progress(counts, dipoles))[0]["n_dipoles"] == 2
+    readings = spark.createDataFrame([("p", 0, None, 9, 1, 4), ("p", 1, None, 8, 12, 5), ("p", 2, None, 8, 13, 6)],
+                                     "project_id string, row_no bigint, task_id bigint, measure_id bigint, channel int, dp_id bigint")
+    assert rows(task_progress(readings)) == [{"project_id": "p", "task_id": None, "n_readings": 3, "n_dipoles": 2, "last_measure_id": 9}]
 
 
 def test_forecast_uses_the_whole_history(spark):

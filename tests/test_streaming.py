@@ -8,6 +8,7 @@ from conftest import data_dir, rows
 from pyspark.sql import functions as F
 
 from geomonitor.plans import catalog as cat
+from geomonitor.plans import streams as st
 from geomonitor.plans import telemetry as tel
 from geomonitor.sinks.tables import current_folders
 from geomonitor.streaming.catalog import CatalogStream, refresh_batch, stored_catalog
@@ -87,3 +88,35 @@ def test_catalog_refresh_without_projects_is_empty(spark, tables):
     root = tables.complete()
     assert refresh_batch(spark, root, path).count() == 0
     assert refresh_batch(spark, root, path, force=True).count() == 0
+
+
+def test_aggregates_resume_with_repeated_and_late_lines(spark):
+    root = tempfile.mkdtemp(prefix="aggregates-")
+    landing = os.path.join(root, "logger_lines.parquet")
+    log = "/fleet/s1/logs/ls_202403.log"
+    first = [(F1, 0, "s1", "2024-03-30 12:00:00(+0000); 11.5; V; 0;"), (F1, 1, "s1", "2024-03-30 13:00:00(+0000); 12.5; V; 0;"),
+             (log, 0, "s1", "2024-03-30 12:00:00(GMT) GO SCRIPT STARTED"), (log, 1, "s1", "2024-03-30 12:00:01(GMT) ready")]
+    late = [(F2, 0, "s1", "2024-03-30 13:30:00(+0000); 11.0; V; 0;"), (log, 2, "s1", "2024-03-30 18:00:00(GMT) GO SCRIPT STARTED")]
+    boots, alerts = os.path.join(root, "boots"), os.path.join(root, "alerts")
+    seen = []
+    for part, chunk in enumerate([first, first + late, [], None]):  # the second file repeats the first one
+        if chunk is not None:
+            _chunk(landing, f"part-{part}.parquet", chunk)
+        seen.append(([r["n_boots"] for r in rows(st.stream_instrument_boots(spark, root, out=boots))],
+                     [(r["window_start"].hour, r["n_samples"], r["min_voltage"]) for r in
+                      rows(st.stream_low_voltage_alerts(spark, root, out=alerts), ["window_start"])]))
+    assert seen == [([1], [(12, 1, 11.5)])] + 3 * [([2], [(12, 1, 11.5), (13, 2, 11.0)])]
+
+
+def test_progress_resumes_with_repeated_readings(spark):
+    root = tempfile.mkdtemp(prefix="progress-")
+    landing = os.path.join(root, "readings.parquet")
+    table = pq.read_table(os.path.join(data_dir(), "odd", "readings.parquet"))
+    half = table.num_rows // 2
+    os.makedirs(landing)
+    out = os.path.join(root, "out")
+    for part, chunk in enumerate([table[half // 2:], table[:half]]):  # the chunks overlap
+        pq.write_table(chunk, os.path.join(landing, f"part-{part}.parquet"))
+        resumed = st.stream_task_progress(spark, root, out=out)
+    whole = st.stream_task_progress(spark, os.path.join(data_dir(), "odd"))
+    assert resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty() and not whole.isEmpty()
