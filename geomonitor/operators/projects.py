@@ -222,6 +222,22 @@ def resolve_electrodes(tests: DataFrame, task_settings: DataFrame, spreads: Data
             .select("project_id", "test_id", "spread_file", "electrode_id"))
 
 
+def electrode_contact_map(tests: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Latest contact test of every electrode of a site that has a time and a resistance.
+
+    ``resolved`` holds the electrode ids of ``resolve_electrodes``. At equal times the greatest
+    ``project_id``, then the greatest ``test_id`` wins.
+    """
+    rows = distinct_by(tests, ["project_id", "test_id"]).select(
+        "site_id", "project_id", "test_id", "pos_x", "pos_y", clean_double("resistance_value").alias("resistance_value"),
+        "test_status", instrument_time("time_text").alias("tested_at"))
+    known = resolved.where(F.col("electrode_id").isNotNull())
+    rows = rows.where(F.col("tested_at").isNotNull() & F.col("resistance_value").isNotNull()).join(known, ["project_id", "test_id"])
+    columns = ["tested_at", "project_id", "test_id", "spread_file", "pos_x", "pos_y", "resistance_value", "test_status"]
+    return (rows.groupBy("site_id", "electrode_id").agg(F.max(F.struct(*columns)).alias("last"))
+            .select("site_id", "electrode_id", "last.*"))
+
+
 def inversion_rows(readings: DataFrame, dipoles: DataFrame, measures: DataFrame, tasks: DataFrame,
                    datatype: str = "resistivity", exclude_negative: bool = True) -> DataFrame:
     """Rows of an inversion input document: scaled X positions, unscaled Z, the value.

@@ -86,6 +86,27 @@ def voltage_data_gaps(series: DataFrame, max_gap: timedelta = timedelta(hours=2)
         F.col("ts").alias("gap_end"), F.floor(micros / 1_000_000).cast("bigint").alias("gap_sec"))
 
 
+def charge_cycles(series: DataFrame) -> DataFrame:
+    """Charge and discharge hours of each site's battery, and its cycles, per UTC day with samples.
+
+    An hour discharges if the instrument was on in it; else it charges if its highest voltage is
+    above that of the site's latest earlier hour with a voltage. Other hours have no state and do not
+    part their neighbours. A cycle is a run of charging hours followed by a discharge; it counts on
+    the day the run began.
+    """
+    hours = series.groupBy("site_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.max("voltage").alias("level"), F.coalesce(F.bool_or(F.col("power_on") == 0), F.lit(False)).alias("discharges"))
+    by_site = Window.partitionBy("site_id")
+    earlier = by_site.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    rises = F.coalesce(F.col("level") > F.last("level", ignorenulls=True).over(earlier), F.lit(False))
+    stated = hours.withColumn("charges", ~F.col("discharges") & rises)
+    state = F.when(F.col("discharges") | F.col("charges"), F.col("charges"))
+    begins = F.col("charges") & ~F.coalesce(F.last(state, ignorenulls=True).over(earlier), F.lit(False))
+    ends = F.coalesce(F.max(F.when(F.col("discharges"), F.col("hour"))).over(by_site) > F.col("hour"), F.lit(False))
+    return stated.withColumn("cycle", begins & ends).groupBy("site_id", F.to_date("hour").alias("day")).agg(
+        F.count_if("cycle").alias("cycles"), F.count_if("charges").alias("charge_hours"), F.count_if("discharges").alias("discharge_hours"))
+
+
 SPAN = re.compile(r"^([0-9]+)([dDwWmM])$")
 
 

@@ -172,6 +172,11 @@ def resolve_electrodes(spark: SparkSession, root: str) -> DataFrame:
     return pj.resolve_electrodes(f.raw("electrode_tests"), f.raw("task_settings"), spreads)
 
 
+def electrode_contact_map(spark: SparkSession, root: str) -> DataFrame:
+    """Latest contact resistance of each electrode per site, for field maintenance."""
+    return pj.electrode_contact_map(fleet(spark, root).raw("electrode_tests"), resolve_electrodes(spark, root))
+
+
 # Default ad hoc query: reading counts and mean value per site and datatype on a channel range.
 DEFAULT_PROJECT_SQL = """
 SELECT r.site_id, r.datatype_id, d.name AS datatype_name,

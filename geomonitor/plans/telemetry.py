@@ -52,6 +52,11 @@ def write_daily_battery_stats(spark: SparkSession, root: str, out_path: str) ->
     return write_new_version(build_daily_battery_stats(spark, root), out_path, ["site_id"], ["day"])
 
 
+def voltage_charge_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Daily charge and discharge cycles of each site's battery."""
+    return telemetry.charge_cycles(series_of(FleetTables(spark, root)))
+
+
 def power_intervals(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.power_intervals(series_of(FleetTables(spark, root)))
 

@@ -87,3 +87,13 @@ def test_instrument_log_parsing(spark, tables):
     assert got[1]["log_time"] is None
     stripped = {r["line_no"]: r["text"] for r in rows(tel.strip_comments(spark, root))}
     assert stripped[4] == "2024-03-30 09:00:00(UTC) Relay" and stripped[1] == "untimed"
+
+
+def test_charge_cycles(spark, tables):
+    # Per hour from 20:00: voltage and relay state; 0 means that the instrument is on, -99 that no voltage is known.
+    hours = [(12.0, 1), (12.5, 1), (-99.0, 1), (12.6, 1), (12.4, 0), (12.3, 1), (12.4, 1), (12.4, 1), (12.0, 0), (12.9, 1)]
+    start = dt.datetime(2024, 3, 30, 20)
+    texts = [f"{start + dt.timedelta(hours=h)}(+0000); {v}; V; {relay};" for h, (v, relay) in enumerate(hours)]
+    root = tables.add("logger_lines", lines(F1, texts)).complete()
+    assert [tuple(r.values()) for r in rows(tel.voltage_charge_cycles(spark, root), ["day"])] == [
+        ("s1", dt.date(2024, 3, 30), 1, 2, 0), ("s1", dt.date(2024, 3, 31), 1, 2, 2)]
