@@ -1,9 +1,10 @@
 """Passages that repeat across documents, found by MinHash banding of paragraphs.
 
-Lines are cut into paragraphs of about twenty words at places that the words themselves decide,
+Lines are cut into paragraphs of about nine words at places that the words themselves decide,
 so a passage is cut alike wherever it stands, also in the middle of other text. Paragraphs
 whose MinHash signatures agree in a band are compared by exact Jaccard similarity, and links are
-united into clusters. Runs of neighbouring repeated paragraphs make up the passages.
+united into clusters. Runs of neighbouring repeated paragraphs make up the passages; at both ends
+these grow word by word as long as another document goes on alike.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from .bucket_links import bucket_links, jaccard_at_least
 from .components import components
 from .tables import stored
-from .words import Words, hash_shingles, hash_words, mix, shingle_sets, text_slices
+from .words import Words, hash_runs, hash_shingles, hash_words, mix, shingle_sets, text_slices
 
-REACH = 8
+REACH = 4
 NEWLINE = 10
 
 
@@ -31,8 +32,8 @@ def bands_needed(threshold: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
 
 
-def cut_paragraphs(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
-    """Words of some texts; the same words by paragraph; and the text of each paragraph.
+def cut_paragraphs(texts: pa.Array) -> tuple[Words, Words, np.ndarray, np.ndarray]:
+    """Words of some texts; the same words by paragraph; the text of each paragraph; and the cuts that the words decide.
 
     A paragraph starts with each line, and at each word whose hash, taken with the next word's, is
     the smallest within ``REACH`` words to both sides.
@@ -41,17 +42,23 @@ def cut_paragraphs(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
     size = len(words.hashes)
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]] if size else np.empty(0, np.uint8)
-    rank = mix(words.hashes + np.append(words.hashes[1:], np.uint64(0)) * np.uint64(3)) if size else words.hashes
-    padded = np.pad(rank, REACH, constant_values=np.iinfo(np.uint64).max)
-    lowest = np.ones(size, bool)
+    following = np.append(words.hashes, np.uint64(0))[1:]
+    following[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = 0
+    # Texts stand apart, so that the cuts of one do not depend on its neighbours.
+    place = np.arange(size) + np.repeat(REACH * np.arange(1, len(texts) + 1), np.diff(words.offsets))
+    rank = np.full(size + REACH * (len(texts) + 1), np.iinfo(np.uint64).max)
+    rank[place] = mix(words.hashes + following * np.uint64(3))
+    inner, lowest = rank[REACH:len(rank) - REACH], np.ones(len(rank) - 2 * REACH, bool)
     for k in range(1, REACH + 1):
-        lowest &= (rank < padded[REACH - k:REACH - k + size]) & (rank < padded[REACH + k:REACH + k + size])
+        lowest &= (inner < rank[REACH - k:len(rank) - REACH - k]) & (inner < rank[REACH + k:len(rank) - REACH + k])
+    lowest = lowest[place - REACH]
+    cuts = np.flatnonzero(lowest)
     lines = np.searchsorted(words.starts, np.flatnonzero(data == NEWLINE))
     lowest[lines[lines < size]] = True
     lowest[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
     starts = np.flatnonzero(lowest)
     owner = np.searchsorted(words.offsets, starts, side="right") - 1
-    return words, Words(words.hashes, np.append(starts, size), words.starts, words.stops), owner
+    return words, Words(words.hashes, np.append(starts, size), words.starts, words.stops), owner, cuts
 
 
 def _bands(shingles: Words, bands: int, rows: int) -> np.ndarray:
@@ -63,38 +70,110 @@ def _bands(shingles: Words, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _paragraphs(n: int, bands: int, rows: int, with_sets: bool) -> Callable:
-    """Map documents to their paragraphs, with either signature bands or shingle sets."""
+def _signatures(n: int, bands: int, rows: int, threshold: float) -> Callable:
+    """Map documents to the signature bands of their paragraphs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
-                words, parts, owner = cut_paragraphs(texts)
+                _, parts, owner, _ = cut_paragraphs(texts)
                 if not len(owner):
                     continue
                 shingles = hash_shingles(parts, n)
+                size = np.diff(shingles.offsets)
+                # So small a set only passes the threshold with its equal, which any one band finds.
+                used = np.where(size / (size + 1) < threshold - 1e-9, 1, bands)
+                keys = _bands(shingles, bands, rows)[np.arange(bands) < used[:, None]]
                 first = np.searchsorted(owner, np.arange(len(texts)))
-                columns = {"row": batch.column("row").slice(start, len(texts)).take(pa.array(owner)),
-                           "part": pa.array((np.arange(len(owner)) - first[owner]).astype(np.int32))}
-                if with_sets:
-                    sets = [s.tobytes() for s in shingle_sets(shingles)]
-                    columns["node"] = pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary())
-                    columns["payload"] = pa.array(sets, pa.binary())
-                    data = np.frombuffer(texts.buffers()[2], np.uint8)
-                    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-                    chars = np.append(0, np.cumsum((data[ends[0]:ends[-1]] & 0xC0) != 0x80))
-                    origin = chars[(ends[:-1] - ends[0])[owner]]
-                    columns["start"] = pa.array(chars[words.starts[parts.offsets[:-1]]] - origin)
-                    columns["end"] = pa.array(chars[words.stops[parts.offsets[1:] - 1]] - origin)
-                    columns["words"] = pa.array(np.diff(parts.offsets).astype(np.int32))
-                else:
-                    keys = _bands(shingles, bands, rows)
-                    columns["keys"] = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_pydict(columns)
+                yield pa.RecordBatch.from_pydict({
+                    "row": batch.column("row").slice(start, len(texts)).take(pa.array(owner)),
+                    "part": pa.array((np.arange(len(owner)) - first[owner]).astype(np.int32)),
+                    "keys": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(used)).astype(np.int32)), pa.array(keys))})
 
     return run
 
 
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All indices of some ranges laid end to end, and where each range begins among them."""
+    offsets = np.append(0, np.cumsum(lengths))
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths), offsets
+
+
+def _details(n: int) -> Callable:
+    """Map documents with the numbers of some paragraphs (``wanted``) to these paragraphs.
+
+    ``before`` and ``after`` hold, for 1, 2, ... words next to the paragraph, a hash of these words
+    and the character where they start or end. They go ``REACH`` words past the next cut that the
+    words decide: equal text that goes on further has a whole paragraph in common there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_slices(batch.column("text")):
+                words, parts, owner, cuts = cut_paragraphs(texts)
+                wanted = batch.column("wanted").slice(start, len(texts))
+                text = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+                wanted = wanted.flatten()
+                part = np.searchsorted(owner, text) + wanted.field("part").to_numpy()
+                shingles = hash_shingles(parts, n)
+                take, offsets = _spread(shingles.offsets[part], np.diff(shingles.offsets)[part])
+                sets = [s.tobytes() for s in shingle_sets(Words(shingles.hashes[take], offsets))]
+                data = np.frombuffer(texts.buffers()[2], np.uint8)
+                ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+                chars = np.append(0, np.cumsum((data[ends[0]:ends[-1]] & 0xC0) != 0x80))
+                origin = chars[(ends[:-1] - ends[0])[text]]
+                low, high = parts.offsets[part], parts.offsets[part + 1]
+                padded = np.concatenate([[0], cuts, [len(words.hashes)]])
+                least = np.maximum(padded[np.searchsorted(padded[1:-1], low)] - REACH, words.offsets[text])
+                most = np.minimum(padded[np.searchsorted(padded[1:-1], high, side="right") + 1] + REACH + 1, words.offsets[text + 1])
+
+                def beside(lengths: np.ndarray, back: bool) -> pa.Array:
+                    number, offsets = _spread(np.ones(len(part), np.int64), lengths)
+                    edge = np.repeat(low if back else high, lengths)
+                    first, stop = (edge - number, edge) if back else (edge, edge + number)
+                    at = (chars[words.starts[first]] if back else chars[words.stops[stop - 1]]) - np.repeat(origin, lengths)
+                    marks = (hash_runs(words, first, stop) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.StructArray.from_arrays([pa.array(marks), pa.array(at.astype(np.int32))], ["mark", "at"]))
+
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").slice(start, len(texts)).take(pa.array(text)),
+                    "text_key": batch.column("text_key").slice(start, len(texts)).take(pa.array(text)),
+                    "part": wanted.field("part"), "keys": wanted.field("keys"),
+                    "node": pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                    "payload": pa.array(sets, pa.binary()),
+                    "start": pa.array(chars[words.starts[low]] - origin), "end": pa.array(chars[words.stops[high - 1]] - origin),
+                    "word": pa.array((low - words.offsets[text]).astype(np.int32)), "words": pa.array((high - low).astype(np.int32)),
+                    "before": beside(low - least, True), "after": beside(most - high, False)})
+
+    return run
+
+
+def _grown(repeated: DataFrame, parts: DataFrame, place: list[str]) -> DataFrame:
+    """``repeated`` paragraphs, with the words beside them that another document has there too.
+
+    The two paragraphs at each end of a run grow: the outer one may be a near copy that ends elsewhere
+    than its counterpart, and then only the inner one has the same words beside it.
+    """
+    order = Window.partitionBy("doc_id", "text_key").orderBy("part")
+    marked = stored(repeated.withColumn("first", F.coalesce(F.lag("part", 2).over(order) < F.col("part") - 2, F.lit(True)))
+                    .withColumn("last", F.coalesce(F.lead("part", 2).over(order) > F.col("part") + 2, F.lit(True))), "repeated")
+    # Where a paragraph grows, all places of its cluster tell how they go on.
+    open_ends = marked.groupBy("cluster").agg(F.max("first").alias("back"), F.max("last").alias("on")).where(F.col("back") | F.col("on"))
+    sides = F.array(*(F.struct(F.lit(back).alias("back"), F.col(asks).alias("asks"), F.when(F.col(some), F.col(words)).alias("near"))
+                      for back, asks, some, words in ((True, "first", "back", "before"), (False, "last", "on", "after"))))
+    steps = stored(
+        marked.select(*place, "cluster", "first", "last").join(open_ends, "cluster").join(parts.select(*place, "before", "after"), place)
+        .select(*place, "cluster", F.explode(sides).alias("side")).select(*place, "cluster", "side.back", "side.asks", F.posexplode("side.near").alias("number", "step"))
+        .select(*place, "back", "asks", "step.at", F.xxhash64("cluster", "back", "number", "step.mark").alias("key")), "steps")
+    alike = steps.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
+    more = steps.where("asks").join(alike, "key").groupBy(*place).agg(
+        F.count_if("back").alias("more_before"), F.count_if(~F.col("back")).alias("more_after"),
+        F.min(F.when(F.col("back"), F.col("at"))).alias("from"), F.max(F.when(~F.col("back"), F.col("at"))).alias("to"))
+    return marked.join(more, place, "left").select(
+        "doc_id", "text_key", "first_doc_id", F.least("start", "from").alias("start"), F.greatest("end", "to").alias("end"),
+        (F.col("word") - F.coalesce("more_before", F.lit(0))).alias("low"), (F.col("word") + F.col("words") + F.coalesce("more_after", F.lit(0))).alias("high"))
+
+
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, n: int = 5, least_words: int = 25,
                       rows: int = 2, recall: float = 0.95) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that stand in other documents too.
@@ -109,25 +188,27 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, n: int = 5, least
     # Rows of one id with different texts are told apart by the text.
     source = docs.where("doc_id is not null and text is not null").select(
         F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("row"), "text")
-    row = "row struct<doc_id:bigint,text_key:bigint>, part int"
     bands = bands_needed(threshold, rows, recall)
-    signatures = source.mapInArrow(_paragraphs(n, bands, rows, False), f"{row}, keys array<bigint>") \
+    signatures = source.mapInArrow(_signatures(n, bands, rows, threshold), "row struct<doc_id:bigint,text_key:bigint>, part int, keys array<bigint>") \
         .select(F.col("row.doc_id").alias("doc_id"), F.col("row.text_key").alias("text_key"), "part", F.explode("keys").alias("key"))
     shared = signatures.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    place = ["doc_id", "text_key", "part"]
-    candidates = stored(signatures.join(shared, "key").groupBy(*place).agg(F.collect_set("key").alias("keys")), "candidates")
-    details = source.mapInArrow(_paragraphs(n, bands, rows, True), f"{row}, node binary, payload binary, start bigint, end bigint, words int") \
-        .select("row.*", "part", "node", "payload", "start", "end", "words").join(candidates, place).dropDuplicates(place)
+    text, place = ["doc_id", "text_key"], ["doc_id", "text_key", "part"]
+    candidates = stored(signatures.join(shared, "key").groupBy(*place).agg(F.collect_set("key").alias("keys"))
+                        .groupBy(*text).agg(F.collect_list(F.struct("part", "keys")).alias("wanted")), "candidates")
+    details = source.select("row.*", "text").join(candidates, text).dropDuplicates(text).mapInArrow(
+        _details(n), "doc_id bigint, text_key bigint, part int, keys array<bigint>, node binary, payload binary, start bigint, end bigint, word int, words int, "
+                     "before array<struct<mark:int,at:int>>, after array<struct<mark:int,at:int>>")
     parts = stored(details, "paragraphs")
     pick = F.xxhash64(*place)
     classes = parts.groupBy("node").agg(F.count("*").alias("weight"), F.min(pick).alias("pick"), F.first("keys").alias("keys"))
     links = bucket_links(classes, parts.select("node", pick.alias("pick"), "payload"), jaccard_at_least(threshold), on=("node", "pick"))
     clusters = components(links, "node", "lead")
-    placed = parts.drop("payload", "keys").join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    placed = parts.drop("payload", "keys", "before", "after").join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     spread = placed.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")).where("first_doc_id < last_doc_id")
-    repeated = placed.join(spread, "cluster")
-    text = Window.partitionBy("doc_id", "text_key")
-    runs = repeated.withColumn("run", F.col("part") - F.row_number().over(text.orderBy("part")))
-    return runs.groupBy("doc_id", "text_key", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")) \
+    grown = _grown(placed.join(spread, "cluster").select(*place, "cluster", "first_doc_id", "start", "end", "word", "words"), parts, place)
+    order = Window.partitionBy(*text).orderBy("low", "high")
+    ahead = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = grown.withColumn("opens", F.coalesce(F.col("low") > ahead, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*text, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("high") - F.min("low")).cast("bigint").alias("words"), F.min("first_doc_id").alias("first_doc_id")) \
         .where(F.col("words") >= least_words).select("doc_id", "start", "end", "words", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))

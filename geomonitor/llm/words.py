@@ -111,6 +111,14 @@ def word_hash(word: str) -> int:
     return int(hash_words(pa.array([word], pa.large_string())).hashes[0])
 
 
+def hash_runs(words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each run of words ``first[k]:stop[k]``; equal runs have equal hashes wherever they stand."""
+    size = len(words.hashes)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(words.hashes * _power_table("up", size + 1)[:size], out=sums[1:])
+    return mix((sums[stop] - sums[first]) * _power_table("down", size + 1)[first])
+
+
 def hash_shingles(words: Words, n: int = 5) -> Words:
     """Hashes of all runs of ``n`` words of each text.
 

@@ -102,6 +102,17 @@ def test_repeated_passages_are_found_in_the_middle_of_text(spark):
     assert rows[8][1][found[8].start:found[8].end] in passage
 
 
+def test_short_passages_are_found_whole_inside_other_text(spark):
+    rng = random.Random(6)
+    invent = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passages = [invent(51 + k % 10) for k in range(150)]
+    rows = [(2 * k + j, f"{invent(30)} {p} {invent(30)}") for k, p in enumerate(passages) for j in (0, 1)]
+    found = {r.doc_id: t[r.start:r.end] for r in repeated_passages(prepared(spark).createDataFrame(rows, "doc_id bigint, text string")).collect() for t in [rows[r.doc_id][1]]}
+    assert set(found) == set(range(300))
+    # A near copy of a paragraph may hold a few words beyond the passage, or lack some.
+    assert sum(found[k] == passages[k // 2] for k in found) >= 270 and sum(passages[k // 2] in found[k] for k in found) >= 290
+
+
 def test_personal_data_by_form_and_context(spark):
     rows = [(k, f"Wörter {k}\nbadge number {'%040x' % (k * 7**40)} end") for k in range(1, 5)]
     rows += [(9, "badge number X-17/b and a.b@c.org_d@e.org, 10.0.0.256 10.0.0.25, +1 (974) 555-3436"), (10, None), (11, ""), (12, "4111 1111-1111 1111 " + "7" * 5000)]
