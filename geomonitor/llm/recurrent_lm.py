@@ -8,6 +8,7 @@ Word 0 ends every text and also stands before its first word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,42 +116,46 @@ def gradients(model: RecurrentModel, state: np.ndarray, words: np.ndarray) -> tu
         state, *gates = model.step(before, words[t])
         trace.append((before, state, *gates))
     back = _output_gradient(model, np.concatenate([x[1] for x in trace]), words[1:].ravel(), grads).reshape(steps, width, units)
-    later = np.zeros_like(state)
+    later, given = np.zeros_like(state), np.empty((steps, width, 3 * units), state.dtype)
     for t in reversed(range(steps)):
         before, _, update, reset, candidate, own = trace[t]
         error = back[t] + later
         to_candidate = error * (1 - update) * (1 - candidate * candidate)
         to_gates = np.concatenate([error * (before - candidate) * update * (1 - update), to_candidate * own * reset * (1 - reset)], axis=1)
-        from_input = np.concatenate([to_gates, to_candidate], axis=1)
+        given[t] = np.concatenate([to_gates, to_candidate], axis=1)
         from_state = np.concatenate([to_gates, to_candidate * reset], axis=1)
-        np.add.at(grads[0], words[t], from_input)
         grads[1] += before.T @ from_state
         later = (error * update + from_state @ model.recurrent.T) * (words[t] != 0)[:, None]
+    order = np.argsort(words[:-1], axis=None, kind="stable")
+    seen, first = np.unique(words[:-1].ravel()[order], return_index=True)
+    grads[0][seen] += np.add.reduceat(given.reshape(-1, 3 * units)[order], first)
     return grads, state
 
 
-def train(words: np.ndarray, counts: np.ndarray, units: int = 32, streams: int = 64, window: int = 20,
-          epochs: int = 3, rate: float = 0.005, seed: int = 3) -> RecurrentModel:
-    """Fit a model to texts laid end to end as word numbers, each text ended by 0."""
-    model = RecurrentModel.start(counts, units, seed)
-    length = len(words) // streams
-    if length < 2:
-        return model
-    table = words[:length * streams].reshape(streams, length).T
+def train(model: RecurrentModel, pieces: Iterable[np.ndarray], rate: float = 0.005, streams: int = 256, window: int = 20) -> int:
+    """Fit ``model`` in place, once over every word of ``pieces``; return how many words these had.
+
+    A piece holds whole texts end to end as word numbers, each text ended by 0.
+    """
     first = [np.zeros_like(p) for p in model.parameters()]
     second = [np.zeros_like(p) for p in model.parameters()]
-    done, total = 0, epochs * -(-(length - 1) // window)
-    for _ in range(epochs):
-        state = np.zeros((streams, units), np.float32)
-        for at in range(0, length - 1, window):
+    done = used = 0
+    for words in pieces:
+        width = min(streams, -(-len(words) // (2 * window)))
+        length = -(-len(words) // max(width, 1))
+        # Each stream ends with the first word of the next one, and the last stream with that of the first.
+        table = words[(np.arange(length + 1)[:, None] + length * np.arange(width)) % max(len(words), 1)]
+        state = np.zeros((width, len(model.recurrent)), np.float32)
+        for at in range(0, length if width else 0, window):
             grads, state = gradients(model, state, table[at:at + window + 1])
             done += 1
-            pace = np.float32(rate * (1 - done / (total + 1)) * np.sqrt(1 - 0.999**done) / (1 - 0.9**done))
+            pace = np.float32(rate * np.sqrt(1 - 0.999**done) / (1 - 0.9**done))
             for p, g, a, b in zip(model.parameters(), grads, first, second):
                 a += np.float32(0.1) * (g - a)
                 b += np.float32(0.001) * (g * g - b)
                 p -= pace * a / (np.sqrt(b) + np.float32(1e-8))
-    return model
+        used += len(words)
+    return used
 
 
 def score(model: RecurrentModel, words: np.ndarray, offsets: np.ndarray, window: int = 32, rows: int = 2048) -> np.ndarray:

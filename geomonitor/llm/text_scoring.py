@@ -2,6 +2,8 @@
 
 A recurrent model predicts the frequent words and the event of any other word; which other word
 it is follows its frequency in the whole training corpus. So every text has a probability.
+The model learns from all training texts: tasks train copies of it on their own texts, and the
+copies are averaged after each round.
 Word counts stay in a distributed table: documents are dealt into blocks, each block asks for the
 counts of its distinct words, and these meet the block's texts again in one task.
 """
@@ -13,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from .words import ALL_BUT_SPACE, hash_words, text_slices
 #: Stands for the end of a text in counts. No word has this hash but by a chance of 1 in 2^64.
 END = 0
 OTHER = 1
+#: Parameters of the model that are averaged together.
+CHUNK = 4096
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,24 +73,53 @@ class Vocabulary:
         return np.where(tokens == END, 0, np.where(self.words[at] == tokens, by_rank[at], OTHER))
 
 
-def _fit(vocabulary: Vocabulary, by_rank: np.ndarray, counts: np.ndarray, most: int) -> Callable:
-    def run(sample: pa.Table) -> pa.Table:
-        tokens, offsets = _all_tokens(sample.column("text").combine_chunks())
-        whole = offsets[np.searchsorted(offsets, most, side="right") - 1] or min(len(tokens), most)
-        model = train(vocabulary.numbers(tokens[:whole], by_rank), counts)
-        return pa.table({"name": list(RecurrentModel.__dataclass_fields__), "shape": [list(p.shape) for p in model.parameters()],
-                         "data": [p.tobytes() for p in model.parameters()]})
+def _fit(shared: Broadcast, vocabulary: Vocabulary, by_rank: np.ndarray, rate: float) -> Callable:
+    """Train a copy of the shared model on a task's texts and return it in chunks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = RecurrentModel(*(p.copy() for p in shared.value.parameters()))
+        used = train(model, (vocabulary.numbers(_tokens(texts)[0], by_rank) for batch in batches for _, texts in text_slices(batch.column("text"))), rate)
+        if used:
+            flat = np.concatenate([p.ravel() for p in model.parameters()])
+            chunks = [flat[k:k + CHUNK].tobytes() for k in range(0, len(flat), CHUNK)]
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(len(chunks)), pa.int32()), "words": pa.array([used] * len(chunks), pa.int64()), "data": chunks})
 
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 64 * MEMBERS, sample_texts: int = 1000,
-                sample_words: int = 600_000, block_chars: int = 24_000_000) -> DataFrame:
+def _average(copies: pa.Table) -> pa.Table:
+    """One chunk of the averaged model; each copy counts by the words it has seen."""
+    words = copies.column("words").to_numpy()
+    total = sum(np.frombuffer(d.as_py(), np.float32) * (n / words.sum()) for d, n in zip(copies.column("data"), words))
+    return pa.table({"chunk": copies.column("chunk").slice(0, 1), "words": pa.array([words.sum()], pa.int64()), "data": [total.astype(np.float32).tobytes()]})
+
+
+def fit_model(training: DataFrame, vocabulary: Vocabulary, by_rank: np.ndarray, frequencies: np.ndarray, rounds: int = 3,
+              few_words: int = 5_000_000, units: int = 32) -> tuple[RecurrentModel, int]:
+    """A model trained on every text of ``training``, and the number of words it was trained on.
+
+    Each round takes its share of the texts; of a corpus of up to ``few_words`` words, all of them.
+    """
+    model, used = RecurrentModel.start(frequencies, units, 3), 0
+    share = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(rounds))
+    for k in range(rounds):
+        texts = training.select("text") if frequencies.sum() <= few_words else training.select("text").where(share == k)
+        shared = training.sparkSession.sparkContext.broadcast(model)
+        schema = "chunk int, words bigint, data binary"
+        found = texts.mapInArrow(_fit(shared, vocabulary, by_rank, 0.005 * (1 - k / rounds)), schema).groupBy("chunk").applyInArrow(_average, schema).collect()
+        shared.unpersist()
+        if found:
+            flat = np.concatenate([np.frombuffer(r.data, np.float32) for r in sorted(found, key=lambda r: r.chunk)])
+            ends = np.cumsum([p.size for p in model.parameters()])
+            model = RecurrentModel(*(x.reshape(p.shape) for x, p in zip(np.split(flat, ends[:-1]), model.parameters())))
+            used += found[0].words
+    return model, used
+
+
+def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 64 * MEMBERS, block_chars: int = 24_000_000) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``; null: empty) with a model of ``training``.
 
-    Word counts cover all of ``training``. The recurrent part learns from about ``sample_texts``
-    random texts of it, up to ``sample_words`` words; both bounds hold at any input size. Words are
-    runs without white space, in ASCII lower case; each text has one more token for its end.
+    Word counts and the recurrent part cover all of ``training``. Words are runs without white space, in ASCII lower case; each text has one more token for its end.
 
     Returns a row per row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens`` (all training tokens), ``base_score`` (log10 probability under word frequencies
@@ -104,11 +138,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 64 * MEMBE
     frequencies = np.array([ends.n if ends else 1, other + 1, *(r.n for r in top)], np.float64)
     other_types = totals[1] - len(top) - (1 if ends else 0)
 
-    draw = F.xxhash64("doc_id", F.xxhash64("text"), F.lit(5)) / F.lit(2.0**64) + 0.5
-    sample = training.select("text").where(draw <= sample_texts / max(1, ends.n if ends else 1))
-    fitted = sample.groupBy().applyInArrow(_fit(vocabulary, by_rank, frequencies, sample_words), "name string, shape array<bigint>, data binary").collect()
-    parameters = {r["name"]: np.frombuffer(r["data"], np.float32).reshape(r["shape"]) for r in fitted}
-    model = RecurrentModel(**parameters) if parameters else RecurrentModel.start(frequencies, 1, 0)
+    model, _ = fit_model(training, vocabulary, by_rank, frequencies)
     shared = spark.sparkContext.broadcast(model)
 
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -25,7 +25,7 @@ from geomonitor.llm.recurrent_lm import RecurrentModel, gradients, score
 from geomonitor.llm.sequence_packing import pack_documents
 from geomonitor.llm.source_mixing import apply_mix, mix_sources
 from geomonitor.llm.tables import prepared
-from geomonitor.llm.text_scoring import score_texts
+from geomonitor.llm.text_scoring import Vocabulary, fit_model, score_texts
 from geomonitor.llm.tokens import default_tokenizer
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, node string, row int"
@@ -212,6 +212,13 @@ def test_text_scores(docs, texts):
     assert score_texts(docs.limit(3), docs.limit(0)).count() == 3
 
 
+def test_model_learns_from_every_text(spark):
+    frame = prepared(spark).createDataFrame([(k, f"a{k} b c") for k in range(3000)], "doc_id bigint, text string")
+    for few_words, times in ((0, 1), (10**6, 3)):
+        _, used = fit_model(frame, Vocabulary([]), np.empty(0, np.int64), np.array([3000.0, 9000]), few_words=few_words)
+        assert used == times * 12000
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(2)
     rows = [(k, "w " * rng.randint(1, 30), "abc"[k % 3] if k % 50 else None) for k in range(3000)] + [(9999, None, "a"), (9999, None, "a")]
