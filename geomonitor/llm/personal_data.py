@@ -37,7 +37,7 @@ def _matches(kind: str, pattern: str) -> Column:
     """All matches in ``text``: kind, characters between the match before and this one, text, left context."""
     text = F.col("text")
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    left = lambda gap: F.lower(F.regexp_extract(F.substring(gap, -60, 60), r"(\S+\s+\S+)\s+$", 1)) if kind == "value" else F.lit(None).cast("string")
+    left = lambda gap: F.lower(F.regexp_extract(F.substring(gap, -60, 60), r"(\S+\s+\S+)\s+[^\s\p{L}\p{N}]*$", 1))
     return F.transform(F.filter(parts, lambda x: x["match"].isNotNull()), lambda x: F.struct(
         F.lit(kind).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("value"), left(x["gap"]).alias("context")))
 
@@ -101,14 +101,18 @@ def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
     rows = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
                   .select("doc_id", "text_key", F.monotonically_increasing_id().alias("row"), F.when(some, F.array(*found)).alias("found")), "matches")
     entities = _entities(rows)
-    by_form = entities.where("kind != 'value'").where(_holds(F.col("kind"), F.col("value"))).select("row", "kind", "start", "end")
+    by_form = entities.where("kind != 'value'").where(_holds(F.col("kind"), F.col("value"))).where(F.col("kind").isin(*BASE_KINDS))
     bare = F.length(F.regexp_extract("value", OPENING, 0))
     values = entities.where("kind = 'value' and context != ''").withColumn("start", F.col("start") + bare).withColumn("value", F.regexp_replace("value", f"{OPENING}|{CLOSING}", "")) \
         .where("value != ''").withColumn("end", F.col("start") + F.length("value")).drop("kind")
+    # An entity may hold white space; it is one value, and the runs inside it are none.
+    entity = F.col("kind").isNotNull()
+    inside = F.max(F.when(entity, F.col("end"))).over(Window.partitionBy("row").orderBy("start", entity.desc()).rowsBetween(Window.unboundedPreceding, 0))
+    seen = by_form.unionByName(values, allowMissingColumns=True).withColumn("inside", inside).where(entity | (F.coalesce("inside", F.lit(0)) <= F.col("start"))).where("context != ''")
     form = reduce(lambda c, k: c.when(F.col("value").rlike(f"^(?:{FORMS[k]})$") & _holds(F.lit(k), F.col("value")), F.lit(k)), FORMS, F.when(F.lit(False), F.lit("")))
-    trusted = trusted_patterns(stored(values.select("context", "value", form.alias("kind")).distinct(), "contexts"), **scoring)
+    trusted = trusted_patterns(stored(seen.select("context", "value", F.coalesce("kind", form).alias("kind")).distinct(), "contexts"), **scoring)
     added = values.join(trusted, "context").select("row", "kind", "start", "end")
-    both = by_form.where(F.col("kind").isin(*BASE_KINDS)).withColumn("base", F.lit(True)).union(added.withColumn("base", F.lit(False)))
+    both = by_form.select("row", "kind", "start", "end").withColumn("base", F.lit(True)).union(added.withColumn("base", F.lit(False)))
     base_only = lambda column: F.when(F.col("base"), F.col(column))
     order = Window.partitionBy("row").orderBy("start", F.col("base").desc(), "end")
     free = both.withColumn("before", F.max(base_only("end")).over(order.rowsBetween(Window.unboundedPreceding, -1))) \

@@ -126,6 +126,13 @@ def test_personal_data_by_form_and_context(spark):
     assert masked[9] == "badge number [secret] and [email][email], 10.0.0.256 [ip], [phone]" and masked[10] is None
 
 
+def test_numbers_with_spaces_teach_contexts(spark):
+    # Made-up phone numbers.
+    rows = [(k, f"please call me at +1 (974) 555-343{k} today") for k in range(5)] + [(9, "please call me at 555-0199 today")]
+    found = {r.doc_id: r.spans for r in find_personal_data(prepared(spark).createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(s.kind, s.start, s.end) for s in found[9]] == [("phone", 18, 26)] and all(len(found[k]) == 1 for k in range(5))
+
+
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     want = sorted((r.doc_id is None, r.doc_id or 0, zlib.crc32(np.array(ids[a:a + 4096], "<u4").tobytes())) for r in docs.collect()
