@@ -1,7 +1,7 @@
 """Personal data found by fixed forms and by the contexts these appear in.
 
-Entities of well-known form (addresses, numbers, keys) are the seeds. The two words before a
-seed make a lexical pattern. Patterns and the values they precede form a graph that is scored in
+Entities of well-known form (addresses, numbers, keys) are the seeds. The word and the
+two words before a seed make lexical patterns; values among them all count as one word. Patterns and the values they precede form a graph that is scored in
 rounds: a pattern is trusted when most of its values are known, and the values of trusted
 patterns become known in turn. Values after trusted patterns are reported although no fixed form
 describes them. Everything runs as DataFrame operations.
@@ -34,12 +34,11 @@ OPENING, CLOSING = r"^[^\p{L}\p{N}+]+", r"[^\p{L}\p{N}]+$"
 
 
 def _matches(kind: str, pattern: str) -> Column:
-    """All matches in ``text``: kind, characters between the match before and this one, text, left context."""
+    """All matches in ``text``: kind, characters between the match before and this one, text, and the end of what stands between."""
     text = F.col("text")
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    left = lambda gap: F.lower(F.regexp_extract(F.substring(gap, -60, 60), r"(\S+\s+\S+)\s+[^\s\p{L}\p{N}]*$", 1))
     return F.transform(F.filter(parts, lambda x: x["match"].isNotNull()), lambda x: F.struct(
-        F.lit(kind).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("value"), left(x["gap"]).alias("context")))
+        F.lit(kind).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("value"), F.substring(x["gap"], -60, 60).alias("left")))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -61,11 +60,20 @@ def _holds(kind: Column, value: Column) -> Column:
 
 
 def _entities(rows: DataFrame) -> DataFrame:
-    """Every match with its place in the text, in characters."""
+    """Every match with its place in the text, in characters, and its ``contexts``: the last two words before it, and the last one.
+
+    Values before it stand as 0 there, several in a row as one.
+    """
     found = rows.select("row", F.explode("found").alias("f")).select("row", "f.*")
+    order = Window.partitionBy("row", "kind").orderBy("number")
+    earlier = F.concat(F.when(F.col("number") > 1, "0").otherwise(""), F.lag("left").over(order), F.lit("0"))
+    plain = F.regexp_replace(F.concat(F.coalesce(earlier, F.lit("")), "left"), VALUE, "0")
+    before = F.lower(F.regexp_replace(plain, r"(?<!\S)0(?:\s+0(?!\S))+", "0"))
+    words = F.array(*(F.regexp_extract("before", rf"(?<!\S)({some})\s+[^\s\p{{L}}\p{{N}}]*$", 1) for some in (r"\S+\s+\S+", r"\S+")))
     return found.select("row", F.posexplode("matches").alias("number", "m")).select("row", "number", "m.*") \
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("number")).cast("bigint")) \
-        .withColumn("start", F.col("end") - F.length("value")).drop("gap", "number")
+        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(order).cast("bigint")) \
+        .withColumn("start", F.col("end") - F.length("value")).withColumn("before", before) \
+        .withColumn("contexts", F.array_except(words, F.array(F.lit(""), F.lit("0")))).drop("gap", "number", "left", "before")
 
 
 def trusted_patterns(edges: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
@@ -103,15 +111,17 @@ def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
     entities = _entities(rows)
     by_form = entities.where("kind != 'value'").where(_holds(F.col("kind"), F.col("value"))).where(F.col("kind").isin(*BASE_KINDS))
     bare = F.length(F.regexp_extract("value", OPENING, 0))
-    values = entities.where("kind = 'value' and context != ''").withColumn("start", F.col("start") + bare).withColumn("value", F.regexp_replace("value", f"{OPENING}|{CLOSING}", "")) \
+    values = entities.where("kind = 'value'").withColumn("start", F.col("start") + bare).withColumn("value", F.regexp_replace("value", f"{OPENING}|{CLOSING}", "")) \
         .where("value != ''").withColumn("end", F.col("start") + F.length("value")).drop("kind")
     # An entity may hold white space; it is one value, and the runs inside it are none.
     entity = F.col("kind").isNotNull()
     inside = F.max(F.when(entity, F.col("end"))).over(Window.partitionBy("row").orderBy("start", entity.desc()).rowsBetween(Window.unboundedPreceding, 0))
-    seen = by_form.unionByName(values, allowMissingColumns=True).withColumn("inside", inside).where(entity | (F.coalesce("inside", F.lit(0)) <= F.col("start"))).where("context != ''")
+    seen = by_form.unionByName(values, allowMissingColumns=True).withColumn("inside", inside).where(entity | (F.coalesce("inside", F.lit(0)) <= F.col("start"))).withColumn("context", F.explode("contexts"))
     form = reduce(lambda c, k: c.when(F.col("value").rlike(f"^(?:{FORMS[k]})$") & _holds(F.lit(k), F.col("value")), F.lit(k)), FORMS, F.when(F.lit(False), F.lit("")))
     trusted = trusted_patterns(stored(seen.select("context", "value", F.coalesce("kind", form).alias("kind")).distinct(), "contexts"), **scoring)
-    added = values.join(trusted, "context").select("row", "kind", "start", "end")
+    # Where both patterns are trusted, the one of two words tells the kind.
+    added = values.select("row", "start", "end", F.explode("contexts").alias("context")).join(trusted, "context").groupBy("row", "start", "end") \
+        .agg(F.max_by("kind", F.struct(F.col("context").rlike(r"\s"), "kind")).alias("kind")).select("row", "kind", "start", "end")
     both = by_form.select("row", "kind", "start", "end").withColumn("base", F.lit(True)).union(added.withColumn("base", F.lit(False)))
     base_only = lambda column: F.when(F.col("base"), F.col(column))
     order = Window.partitionBy("row").orderBy("start", F.col("base").desc(), "end")

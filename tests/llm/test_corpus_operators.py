@@ -133,6 +133,13 @@ def test_numbers_with_spaces_teach_contexts(spark):
     assert [(s.kind, s.start, s.end) for s in found[9]] == [("phone", 18, 26)] and all(len(found[k]) == 1 for k in range(5))
 
 
+def test_labelled_fields_have_contexts(spark):
+    # Made-up keys and numbers.
+    rows = [(k, f"badge: {'%040x' % (k * 7**40)} dob: 1990-01-0{k}") for k in range(1, 5)] + [(9, "ssn: 123-45-6789 dob: 1990-01-01 badge: X-17")]
+    found = {r.doc_id: r.spans for r in find_personal_data(prepared(spark).createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(s.kind, rows[4][1][s.start:s.end]) for s in found[9]] == [("secret", "X-17")]
+
+
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     want = sorted((r.doc_id is None, r.doc_id or 0, zlib.crc32(np.array(ids[a:a + 4096], "<u4").tobytes())) for r in docs.collect()
