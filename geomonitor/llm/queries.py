@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .embedding_dedup import similar_vectors
+from .fill_in_middle import fill_in_middle, restored_text
 from .fingerprints import as_text, fingerprints_of, likeness
 from .jaccard_join import similar_documents
 from .language_id import identify_languages, language_samples
@@ -108,3 +109,10 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that stand in several documents, by document."""
     return repeated_passages(corpus_table(spark, root, "documents"))
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for training on its middle, and its text rebuilt from the result."""
+    rows = fill_in_middle(corpus_table(spark, root, "documents"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
