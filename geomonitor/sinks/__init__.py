@@ -1,5 +1,5 @@
 """Writers of derived tables and documents."""
 
-from .tables import append_version, read_current, replace_partitions, write_documents, write_new_version
+from .tables import append_version, arrow_location, read_current, replace_partitions, write_documents, write_new_version
 
-__all__ = ["append_version", "read_current", "replace_partitions", "write_documents", "write_new_version"]
+__all__ = ["append_version", "arrow_location", "read_current", "replace_partitions", "write_documents", "write_new_version"]

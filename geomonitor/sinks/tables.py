@@ -35,6 +35,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder)
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[str, str]:
+    """``path`` with the scheme of its file system, and the same place as Arrow names it.
+
+    Tasks reach files through Arrow's file systems, so any storage that Spark uses will do.
+    """
+    fs, folder = _fs(spark, path)
+    root = fs.makeQualified(folder).toString()
+    # Arrow names two file systems differently.
+    if root.startswith("file:/") and not root.startswith("file://"):
+        return root, root.replace("file:/", "file:///", 1)
+    return root, root.replace("s3a://", "s3://", 1)
+
+
 def _version_name(kind: str = FULL) -> str:
     return f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -120,11 +133,7 @@ def write_documents(docs: DataFrame, path: str, folder_col: str = "site_id") ->
     tasks that hold the documents, through Arrow's file system layer (local, HDFS or object
     stores), so nothing passes through the driver. Returns the manifest of written files.
     """
-    # With the scheme of Spark's default file system where the path has none.
-    fs, folder = _fs(docs.sparkSession, path)
-    root = fs.makeQualified(folder).toString()
-    # Arrow names two file systems differently.
-    uri = root.replace("file:/", "file:///", 1) if root.startswith("file:/") and not root.startswith("file://") else root.replace("s3a://", "s3://", 1)
+    root, uri = arrow_location(docs.sparkSession, path)
 
     def write(batches):
         import pandas as pd
