@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import instrument_time, trimmed_double
+from ..sources.logs import BOOT_TEXT
 from .acquisitions import filter_acquisitions
 from .common import distinct_by
-from .intervals import interval_join
+from .intervals import interval_totals
 from .projects import TEMPERATURE
 
 
@@ -49,15 +50,14 @@ def task_timeline(catalog: DataFrame) -> DataFrame:
 
 def task_voltage_context(timeline: DataFrame, series: DataFrame) -> DataFrame:
     """Battery voltage and power state within each task's measuring interval."""
-    samples = series.select("site_id", "ts", "voltage", "power_on")
-    pairs = interval_join(samples, timeline.select("site_id", "project_id", "task_id", "start_ts", "end_ts"),
-                          ["site_id"], "ts", "start_ts", "end_ts")
-    agg = (pairs.groupBy("project_id", "task_id")
-           .agg(F.count(F.lit(1)).alias("n"), F.min("voltage").alias("voltage_min"),
-                F.avg("voltage").alias("voltage_mean"), F.count_if(F.col("power_on") == 0).alias("n_on")))
+    counted = lambda condition: F.when(condition, 1).otherwise(0).cast("bigint")
+    agg = interval_totals(series, timeline, ["site_id"], ["project_id", "task_id"], "ts", "start_ts", "end_ts", sums={
+        "n": F.lit(1).cast("bigint"), "n_on": counted(F.col("power_on") == 0),
+        "volts": F.col("voltage"), "n_volts": counted(F.col("voltage").isNotNull())}, lows={"voltage_min": F.col("voltage")})
     out = timeline.select("site_id", "project_id", "task_id").join(agg, ["project_id", "task_id"], "left")
     n = F.coalesce("n", F.lit(0)).cast("bigint")
-    return out.select("site_id", "project_id", "task_id", n.alias("n_samples"), "voltage_min", "voltage_mean",
+    return out.select("site_id", "project_id", "task_id", n.alias("n_samples"), "voltage_min",
+                      F.try_divide("volts", "n_volts").alias("voltage_mean"),
                       F.when(n > 0, F.col("n_on") / n).alias("power_on_share"))
 
 
@@ -76,3 +76,26 @@ def site_daily_health(stats: DataFrame, catalog: DataFrame, temperatures: DataFr
             .select("site_id", "day", "voltage_min", "voltage_max",
                     F.coalesce("n_tasks_started", F.lit(0)).cast("bigint").alias("n_tasks_started"),
                     F.coalesce("n_qualifying", F.lit(0)).cast("bigint").alias("n_qualifying"), "mean_log_temp"))
+
+
+def incomplete_surveys(catalog: DataFrame, timeline: DataFrame, series: DataFrame, log: DataFrame, tests: DataFrame,
+                       min_pct: float = 80.0) -> DataFrame:
+    """Planned surveys that measured less than ``min_pct`` of their plan, with the evidence why.
+
+    ``timeline`` gives the measuring interval; in it fall the site's lowest battery voltage (from the
+    voltage ``series``) and its instrument boots (from the parsed ``log``). ``n_bad_contacts`` counts
+    the project's contact tests with a bad verdict. A survey without an interval has neither voltage
+    nor boots.
+    """
+    key = ["project_id", "task_id"]
+    short = catalog.where((F.col("nominal") > 0) & (F.col("completed_pct") < min_pct)) \
+        .select("site_id", *key, "completed_pct", F.col("quit").isNotNull().alias("was_quit"))
+    intervals = timeline.join(short.select(*key), key, "left_semi")
+    voltage = interval_totals(series, intervals, ["site_id"], key, "ts", "start_ts", "end_ts", lows={"min_voltage": F.col("voltage")})
+    boots = interval_totals(log.where(F.col("log_text").contains(BOOT_TEXT)), intervals, ["site_id"], key, "log_time",
+                            "start_ts", "end_ts", sums={"n_boots": F.lit(1).cast("bigint")})
+    bad = distinct_by(tests.where(F.col("test_status") != 0), ["project_id", "row_no"]) \
+        .groupBy("project_id").agg(F.count(F.lit(1)).alias("n_bad_contacts"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return short.join(voltage, key, "left").join(boots, key, "left").join(bad, "project_id", "left").select(
+        "site_id", *key, "completed_pct", "was_quit", "min_voltage", count("n_boots"), count("n_bad_contacts"))

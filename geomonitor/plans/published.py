@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
-from ..sinks import read_current
+from ..sinks import read_current, write_new_version
 from . import acquisitions, catalog, telemetry
 
 
@@ -50,3 +50,11 @@ def instant_explainer(spark: SparkSession, root: str, out_path: str | None = Non
 def acquisition_day_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The report of each acquisition day, by site."""
     return _published(spark, root, out_path, acquisitions.acquisition_day_report, acquisitions.write_acquisition_day_report)
+
+
+def incomplete_surveys(spark: SparkSession, root: str, out_path: str | None = None, min_pct: float = 80.0) -> DataFrame:
+    """The report on surveys that fell short of their plan, by site."""
+    out = out_path or scratch_path(spark, "incomplete-surveys")
+    report = telemetry.incomplete_surveys(spark, root, min_pct)
+    write_new_version(report, out, ["site_id"])
+    return read_current(spark, out, report.schema).select(*report.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import health, instants, telemetry
+from ..session import checkpoint_root
 from ..sinks import write_new_version
 from ..sources import logs
 from ..tables import FleetTables
@@ -96,6 +97,15 @@ def task_voltage_context(spark: SparkSession, root: str) -> DataFrame:
     return health.task_voltage_context(health.task_timeline(task_catalog_of(f)), series_of(f))
 
 
+def incomplete_surveys(spark: SparkSession, root: str, min_pct: float = 80.0) -> DataFrame:
+    """Surveys that fell short of their plan, with the evidence why. Runs the task catalog at once, as all else builds on it."""
+    f = FleetTables(spark, root)
+    checkpoint_root(spark)
+    catalog = task_catalog_of(f).checkpoint()
+    return health.incomplete_surveys(catalog, health.task_timeline(catalog), series_of(f), logs.parse_instrument_log(f.raw("logger_lines")),
+                                     f.raw("electrode_tests"), min_pct)
+
+
 def site_daily_health(spark: SparkSession, root: str) -> DataFrame:
     f = FleetTables(spark, root)
     temps = health.temperature_series(f.raw("survey_tasks"), f.raw("instrument_events"), f.raw("readings"),
