@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import exports
+from ..operators import exports, telemetry
 from ..session import scratch_path
-from ..sinks import read_current, write_documents, write_new_version
+from ..sinks import read_current, write_documents, write_new_version, write_site_archives
 from ..sources import listing
+from ..sources.archives import archive_rows
 from ..tables import FleetTables
+from . import published
 from .catalog import task_catalog_of
 
 
@@ -65,3 +69,20 @@ def export_ohm_files(spark: SparkSession, root: str, out_path: str | None = None
 def export_info_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Write the summary files; returns the documents."""
     return _exported(_info(spark, root), "info-files", out_path)
+
+
+def export_feather_archives(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write each site's task catalog, temperatures, voltages and battery statistics as Feather files.
+
+    They lie at ``<out_path>/<site_id>/<archive>.feather``. Returns a row per file, read back from it.
+    """
+    out = out_path or scratch_path(spark, "feather-archives")
+    series = published.voltage_series(spark, root)
+    archives = {
+        "task_info": ("catalog", published.task_catalog(spark, root), ["proj_date", "proj_name", "task_id"]),
+        "temperature": ("temperature", published.temperature_series(spark, root), ["Time"]),
+        "supply_voltage": ("voltage", series, ["DateTime"]),
+        "battery_stats": ("statistics", telemetry.daily_battery_stats(series), ["DateTime"]),
+    }
+    return reduce(DataFrame.unionByName, (
+        write_site_archives(archive_rows(rows, kind), out, archive, order) for archive, (kind, rows, order) in archives.items()))

@@ -1,14 +1,14 @@
 """Feather archives written by the earlier single-machine tools.
 
-Three kinds exist: the task catalog, the voltage series and the daily battery statistics,
-one file per site. Each file is decoded by the task that holds it (Arrow IPC), its columns
+Four kinds exist: the task catalog, the temperatures, the voltage series and the daily battery
+statistics, one file per site. Each file is decoded by the task that holds it (Arrow IPC), its columns
 renamed to this library's names and cast to an explicit schema. Catalog archives hold their
 times as text; text that is no time becomes NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Column names used by the earlier tools, by archive kind: archive name -> our name.
@@ -21,6 +21,7 @@ ARCHIVE_COLUMNS = {
         "DateTime": "ts", "Voltage": "voltage", "Unit": "unit", "relay state": "relay_state",
         "Comment": "comment", "Power on": "power_on",
     },
+    "temperature": {"Time": "time", "Temp": "temp", "ExtPowerVolt": "ext_power_volt"},
     "catalog": {
         "proj_name": "proj_name", "proj_date": "proj_date", "task_name": "task_name", "task_id": "task_id",
         "protocol": "protocol", "configuration": "configuration", "time_created": "time_created",
@@ -30,8 +31,8 @@ ARCHIVE_COLUMNS = {
         "CurrentLimitLowAmpere": "current_limit_low_ampere",
         "ElectrodeResistanceBadLimitHighOhm": "electrode_resistance_bad_limit_high_ohm",
         "ElectrodeResistanceBadLimitLowOhm": "electrode_resistance_bad_limit_low_ohm",
-        "ElectrodeTestCurrentAmpere": "electrode_test_current_ampere", "IP_OffTimeSec": "ip_off_time_sec",
-        "ElectrodeTest": "electrode_test", "Fullwaveform": "fullwaveform", "MeasureMode": "measure_mode",
+        "ElectrodeTest": "electrode_test", "ElectrodeTestCurrentAmpere": "electrode_test_current_ampere",
+        "Fullwaveform": "fullwaveform", "IP_OffTimeSec": "ip_off_time_sec", "MeasureMode": "measure_mode",
         "ON_time_sec": "on_time_sec", "OFF_time_sec": "off_time_sec", "first_log_event": "first_log_event",
         "last_log_event": "last_log_event",
     },
@@ -40,6 +41,7 @@ ARCHIVE_COLUMNS = {
 ARCHIVE_SCHEMAS = {
     "statistics": "day date, voltage_min double, voltage_max double, voltage_mean double, voltage_std double",
     "voltage": "ts timestamp, voltage double, unit string, relay_state int, comment string, power_on double",
+    "temperature": "time timestamp, temp double, ext_power_volt double",
     "catalog": ("proj_name string, proj_date date, task_name string, task_id bigint, protocol string, "
                 "configuration string, time_created timestamp, n_ecr_data bigint, n_dipoles bigint, nominal bigint, "
                 "completed_pct double, started timestamp, completed timestamp, quit timestamp, acq_delay_sec double, "
@@ -51,6 +53,20 @@ ARCHIVE_SCHEMAS = {
 }
 
 
+def archive_rows(rows: DataFrame, kind: str) -> DataFrame:
+    """``rows`` with ``site_id`` and the columns of an archive of ``kind``, named and typed as those tools expect.
+
+    Times have no zone (UTC), the project date is a time, and the log events of the catalog are text.
+    """
+    def value(ours: str, typ: str) -> Column:
+        if ours in ("first_log_event", "last_log_event"):
+            return F.date_format(ours, "yyyy-MM-dd HH:mm:ss")
+        return F.col(ours).cast("timestamp_ntz") if typ == "timestamp" or ours == "proj_date" else F.col(ours)
+
+    types = dict(rows.dtypes)
+    return rows.select("site_id", *(value(ours, types[ours]).alias(theirs) for theirs, ours in ARCHIVE_COLUMNS[kind].items()))
+
+
 def read_feather_archives(spark: SparkSession, path: str, kind: str, glob: str = "*.feather") -> DataFrame:
     """All archives of one ``kind`` below ``path``, with ``archive`` (file path) and ``error`` added.
 

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import telemetry
 from ..session import checkpoint_root
@@ -21,6 +22,12 @@ from ..sinks.tables import path_exists
 from ..sources import logs
 
 
+SERIES_SCHEMA = ("site_id string, file string, line_no bigint, ts timestamp, voltage double, unit string, relay_state int, "
+                 "comment string, power_on int, start_signal boolean, month string")
+STATS_SCHEMA = ("site_id string, day date, voltage_min double, voltage_max double, voltage_mean double, voltage_std double, "
+                "n_samples bigint, n_valid bigint")
+
+
 class VoltageRefresh:
     """Tables kept under ``out``: ``raw`` (parsed lines, by site and month), ``series`` (by site and month),
     ``stats`` (by site), plus a private staging area."""
@@ -34,6 +41,12 @@ class VoltageRefresh:
         self.stats = f"{self.out}/stats"
         self.staging = f"{self.out}/_staging"
 
+    def stored(self, path: str, schema: str) -> DataFrame:
+        """A table as it is stored; empty before the first row."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         parsed = (logs.parsed_voltage_lines(batch).withColumn("day", F.to_date("base"))
@@ -55,24 +68,19 @@ class VoltageRefresh:
         tag = f"{batch_id}-{uuid.uuid4().hex}"
 
         new_series = recomputed.withColumn("month", F.date_format("day", "yyyy-MM"))
-        if path_exists(spark, self.series):
-            kept = (spark.read.parquet(self.series).join(months, ["site_id", "month"], "left_semi")
-                    .withColumn("day", F.to_date("ts"))
-                    .join(touched, ["site_id", "day"], "left_anti"))
-            new_series = new_series.unionByName(kept)
+        kept = (self.stored(self.series, SERIES_SCHEMA).join(months, ["site_id", "month"], "left_semi")
+                .withColumn("day", F.to_date("ts")).join(touched, ["site_id", "day"], "left_anti"))
         staged_series = f"{self.staging}/series-{tag}"
-        new_series.drop("day").write.parquet(staged_series)
-        replace_partitions(spark.read.parquet(staged_series), self.series, ["site_id", "month"])
+        new_series.unionByName(kept).drop("day").write.parquet(staged_series)
+        replace_partitions(self.stored(staged_series, SERIES_SCHEMA), self.series, ["site_id", "month"])
 
-        series_now = spark.read.parquet(self.series).join(months, ["site_id", "month"], "left_semi")
+        series_now = self.stored(self.series, SERIES_SCHEMA).join(months, ["site_id", "month"], "left_semi")
         day_stats = telemetry.daily_battery_stats(series_now).join(touched, ["site_id", "day"], "left_semi")
-        if path_exists(spark, self.stats):
-            kept_stats = (spark.read.parquet(self.stats).join(touched_sites, "site_id", "left_semi")
-                          .join(touched, ["site_id", "day"], "left_anti"))
-            day_stats = day_stats.unionByName(kept_stats.select(*day_stats.columns))
+        kept_stats = (self.stored(self.stats, STATS_SCHEMA).join(touched_sites, "site_id", "left_semi")
+                      .join(touched, ["site_id", "day"], "left_anti"))
         staged_stats = f"{self.staging}/stats-{tag}"
-        day_stats.write.parquet(staged_stats)
-        replace_partitions(spark.read.parquet(staged_stats), self.stats, ["site_id"])
+        day_stats.unionByName(kept_stats).write.parquet(staged_stats)
+        replace_partitions(self.stored(staged_stats, STATS_SCHEMA), self.stats, ["site_id"])
 
     def start(self, lines_stream: DataFrame, checkpoint: str):
         voltage = lines_stream.where(F.col("file").contains(logs.VOLTAGE_MARK))

@@ -1,5 +1,7 @@
+import datetime as dt
 import glob
 import os
+import statistics
 import tempfile
 
 import pyarrow as pa
@@ -120,3 +122,69 @@ def test_progress_resumes_with_repeated_readings(spark):
         resumed = st.stream_task_progress(spark, root, out=out)
     whole = st.stream_task_progress(spark, os.path.join(data_dir(), "odd"))
     assert resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty() and not whole.isEmpty()
+
+
+def test_voltage_refresh_keeps_site_names(spark):
+    """A site name that looks like a number stays text over several runs."""
+    root = tempfile.mkdtemp(prefix="refresh-")
+    landing, out = os.path.join(root, "logger_lines.parquet"), os.path.join(root, "out")
+    file = "/fleet/007/logs/supply_voltage_202403.dat"
+    for k in range(2):
+        _chunk(landing, f"part-{k}.parquet", [(file, k, "007", f"2024-03-30 1{k}:00:00(+0000); 12.{k}; V; 0;")])
+        stats = rows(st.stream_voltage_refresh(spark, root, out=out))
+        assert [(r["site_id"], r["n_samples"], r["voltage_max"]) for r in stats] == [("007", k + 1, 12.0 + k / 10)]
+
+
+def test_voltage_refresh_without_voltage_lines(spark, tables):
+    root = tables.add("logger_lines", [{"file": "/fleet/s1/logs/ls_202403.log", "line_no": 0, "site_id": "s1", "line": "no sample"}]).complete()
+    stats = st.stream_voltage_refresh(spark, root)
+    assert stats.count() == 0 and stats.columns == tel.build_daily_battery_stats(spark, root).columns
+
+
+def _latencies(root):
+    """Arrivals and first later appearances in the catalog, worked out in plain Python."""
+    table = {n: pq.read_table(os.path.join(root, f"{n}.parquet")).to_pylist() for n in ("survey_tasks", "catalog_commits")}
+    with_tasks = {r["project_id"] for r in table["survey_tasks"]}
+    stored = {}
+    for r in table["catalog_commits"]:
+        if r["committed_at"]:
+            stored.setdefault(r["project_id"], []).append(r["committed_at"])
+    sites = {}
+
+    def add(path, site, arrived):
+        project = path.removeprefix("/fleet/")
+        if project in with_tasks:
+            after = [t for t in stored.get(project, []) if t >= arrived]
+            sites.setdefault(site, []).append((min(after) - arrived) // dt.timedelta(seconds=1) if after else None)
+
+    return sites, add
+
+
+def test_catalog_latency_in_any_order(spark):
+    odd = os.path.join(data_dir(), "odd")
+    sites, add = _latencies(odd)
+    accepted = {r.path for r in cat.discover_projects(spark, odd).where("accepted").collect()}
+    for r in pq.read_table(os.path.join(odd, "project_files.parquet")).to_pylist():
+        if r["path"] in accepted:
+            add(r["path"], r["site_id"], r["modified_at"])
+    want = []
+    for site, own in sites.items():
+        known = [s for s in own if s is not None]
+        want.append((site, len(known), len(own) - len(known), float(statistics.median(known)) if known else None, max(known, default=None)))
+    root = tempfile.mkdtemp(prefix="latency-")
+    out = os.path.join(root, "out")
+    chunks = [("catalog_commits", slice(0, None, 2)), ("project_files", slice(1, None, 2)), ("survey_tasks", slice(0, None)),
+              ("project_files", slice(0, None, 2)), ("catalog_commits", slice(0, None))]  # some commits come twice
+    for name in ("catalog_commits", "project_files", "survey_tasks"):
+        os.makedirs(os.path.join(root, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        pq.write_table(table.slice(0, 0), os.path.join(root, f"{name}.parquet", "part-empty.parquet"))
+    for k, (name, part) in enumerate(chunks):
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        pq.write_table(table.take(list(range(table.num_rows))[part]), os.path.join(root, f"{name}.parquet", f"part-{k}.parquet"))
+        got = st.stream_task_catalog_latency(spark, root, out=out)
+    assert sorted(map(tuple, got.collect())) == sorted(want) and want
+    again = st.stream_task_catalog_latency(spark, root, out=out)
+    assert sorted(map(tuple, again.collect())) == sorted(want)
+    at_once = st.stream_task_catalog_latency(spark, odd)
+    assert sorted(map(tuple, at_once.collect())) == sorted(want)
