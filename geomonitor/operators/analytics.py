@@ -72,6 +72,23 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
 
 
+def resistivity_temperature_fit(change: DataFrame, health: DataFrame, min_days: int = 3) -> DataFrame:
+    """How resistivity follows temperature at each site and geometry: the line of ln(rho) over temperature.
+
+    ``change`` gives the resistivity of each survey day, ``health`` the mean logged temperature of the
+    day. Days without a temperature or a positive resistivity are left out. A geometry needs
+    ``min_days`` days and two different temperatures. A steady slope points to the season, what
+    departs from it to lasting change. ``r2`` is null if the resistivity never changed.
+    """
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    temperatures = health.select("site_id", F.col("day").alias("proj_date"), F.col("mean_log_temp").alias("x")).where(finite("x"))
+    days = change.where(finite("rho") & (F.col("rho") > 0)).join(temperatures, ["site_id", "proj_date"]).withColumn("y", F.ln("rho"))
+    fit = days.groupBy("site_id", *GEOMETRY).agg(
+        F.count(F.lit(1)).alias("n_days"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+        F.when(F.min("rho") < F.max("rho"), F.regr_r2("y", "x")).alias("r2"), (F.min("x") < F.max("x")).alias("varies"))
+    return fit.where(F.col("varies") & (F.col("n_days") >= min_days)).drop("varies")
+
+
 def _clip(values: pd.Series) -> pd.DataFrame:
     """Drop values beyond three standard deviations of the mean until none is left to drop."""
     out = []
@@ -179,7 +196,7 @@ def measurement_qc(tasks: DataFrame, readings: DataFrame, measures: DataFrame, n
     out = (t.select("project_id", "task_id", "t.site_id", "t.task_name")
            .join(per_task, ["project_id", "task_id"], "left")
            .join(per_project, "project_id")
-           .join(F.broadcast(nominal), ["site_id", "task_name"], "left"))
+           .join(nominal, ["site_id", "task_name"], "left"))
     nom = F.coalesce("nominal", F.lit(0)).cast("bigint")
     n_rho = F.coalesce("n_rho", F.lit(0)).cast("bigint")
     return out.select("project_id", "task_id", "first_time", "last_time",

@@ -207,7 +207,7 @@ def task_catalog(projects: DataFrame, tasks: DataFrame, task_settings: DataFrame
            .join(counts, ["project_id", "task_id"], "left")
            .join(task_lifecycle(events).drop("n_events"), ["project_id", "task_id"], "left")
            .join(waveform_columns(sessions, acq, modes), ["project_id", "task_id"], "left")
-           .join(F.broadcast(nominal_sizes(protocol_sizes, nominal_protocols)), ["site_id", "task_name"], "left"))
+           .join(nominal_sizes(protocol_sizes, nominal_protocols), ["site_id", "task_name"], "left"))
     n_dip = F.coalesce("n_dipoles", F.lit(0)).cast("bigint")
     nominal = F.coalesce("nominal", F.lit(0)).cast("bigint")
     pct = F.coalesce(F.try_divide(n_dip, nominal) * 100.0, F.lit(0.0))

@@ -33,8 +33,13 @@ def _lines_desc(rows: DataFrame, key: list[str], line: F.Column) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
+def _or_nan(c: str, text: F.Column) -> F.Column:
+    """``text`` of a column, or ``nan`` for a missing value, so that every row keeps its fields."""
+    return F.when(F.col(c).isNull(), "nan").otherwise(text)
+
+
 def _fmt6(c: str) -> F.Column:
-    return F.format_string("%.6f", F.col(c))
+    return _or_nan(c, F.format_string("%.6f", F.col(c)))
 
 
 def inversion_dat_documents(tasks: DataFrame, readings: DataFrame, dipoles: DataFrame, measures: DataFrame,
@@ -72,13 +77,14 @@ def ohm_documents(tasks: DataFrame, readings: DataFrame, dipoles: DataFrame, mea
                   topography: DataFrame) -> DataFrame:
     """One ``.ohm`` document per task with resistivity readings: sensors (topography), then data.
 
-    A task whose readings are all negative gets a document with no data lines.
+    A task whose readings are all negative gets a document with no data lines; readings without a
+    task give no document. A missing position is written as ``nan``.
     """
     resistivity = readings.where(F.col("datatype_id") == RESISTIVITY)
     measured = resistivity.select("project_id", "task_id").distinct()
     rows = task_readings(resistivity, dipoles, measures)
     rows = rows.where(F.col("data_value") >= 0)
-    line = F.concat_ws(" ", *[double_text(F.col(f"{e}_pos_x")) for e in "abmn"], double_text(F.col("data_value")))
+    line = F.concat_ws(" ", *[_or_nan(c, double_text(F.col(c))) for c in ("a_pos_x", "b_pos_x", "m_pos_x", "n_pos_x", "data_value")])
     bodies = _lines_desc(rows, ["project_id", "task_id"], line)
     sites = distinct_tasks(tasks).select("project_id", "task_id", "site_id")
     out = measured.join(sites, ["project_id", "task_id"]).join(bodies, ["project_id", "task_id"], "left") \

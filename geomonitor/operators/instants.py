@@ -104,16 +104,17 @@ def log_context(anchors: DataFrame, parsed: DataFrame, lines: DataFrame) -> Data
     blocks = a.select("site_id", "probe_ts", "file", "anchor_line_no",
                       F.greatest(first - CONTEXT_MARGIN, F.lit(0)).cast("bigint").alias("lo"),
                       F.least(last + CONTEXT_MARGIN, F.col("n_file_lines") - 1).cast("bigint").alias("hi"))
-    valid = blocks.where(F.col("hi") > F.col("lo"))
-    exploded = valid.select("site_id", "probe_ts", "file", "lo", "hi", F.explode(F.sequence(
+    # Probes of one day share a block; it is read and put together once.
+    valid = blocks.where(F.col("hi") > F.col("lo")).select("file", "lo", "hi").distinct()
+    exploded = valid.select("file", "lo", "hi", F.explode(F.sequence(
         F.floor(F.col("lo") / LINE_BUCKET), F.floor((F.col("hi") - 1) / LINE_BUCKET))).alias("_b"))
     raw = lines.select("file", "line_no", "line", F.floor(F.col("line_no") / LINE_BUCKET).alias("_b"))
     picked = (exploded.join(raw, ["file", "_b"])
               .where((F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))))
-    texts = (picked.groupBy("site_id", "probe_ts", "file")
+    texts = (picked.groupBy("file", "lo", "hi")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                            lambda x: F.concat(x["line"], F.lit("\n"))), "").alias("text")))
-    return (blocks.join(texts, ["site_id", "probe_ts", "file"], "left")
+    return (blocks.join(texts, ["file", "lo", "hi"], "left")
             .select("site_id", "probe_ts", "file", "lo", "hi", (F.col("hi") - F.col("lo")).alias("n_lines"),
                     (F.col("anchor_line_no") - F.col("lo")).alias("focus_offset"),
                     F.coalesce("text", F.lit("")).alias("text")))

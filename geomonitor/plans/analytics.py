@@ -14,6 +14,7 @@ from ..session import scratch_path
 from ..sources import listing
 from ..tables import FleetTables
 from .catalog import task_catalog_of
+from .telemetry import site_daily_health
 
 
 def measurement_qc(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +48,11 @@ def robust_resistivity_baseline(spark: SparkSession, root: str) -> DataFrame:
     return an.robust_resistivity_baseline(_change(FleetTables(spark, root)))
 
 
+def resistivity_temperature_fit(spark: SparkSession, root: str) -> DataFrame:
+    """How resistivity follows temperature, by site and electrode geometry."""
+    return an.resistivity_temperature_fit(_change(FleetTables(spark, root)), site_daily_health(spark, root))
+
+
 def contact_resistance_trend(spark: SparkSession, root: str) -> DataFrame:
     return an.contact_resistance_trend(FleetTables(spark, root).raw("electrode_tests"))
 

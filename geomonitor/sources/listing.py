@@ -135,7 +135,7 @@ def read_topography(files: DataFrame) -> DataFrame:
 
 def image_files(files: DataFrame) -> DataFrame:
     """``(site_id, image)`` of files listed directly in the site's ``images/`` folder."""
-    return (files.where(F.col("path").startswith(site_prefix("images")))
+    return (files.where(F.col("path") == F.concat(site_prefix("images"), file_name(F.col("path"))))
             .select("site_id", file_name(F.col("path")).alias("image"),
                     F.col("path").alias("image_path")))
 
