@@ -29,16 +29,20 @@ FORMS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: A run without white space that holds a digit or an @ sign: what a pattern may point to.
 VALUE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: The last words before a place, read backwards. Values count as one word, several in a row too;
+#: four are enough to hold two words of letters with signs between them and the place.
+_RUN_OF_VALUES = r"[^\s0-9@]*+[0-9@]\S*+(?:\s++[^\s0-9@]*+[0-9@]\S*+)*+"
+LAST_WORDS = rf"^(?:\s*+(?:{_RUN_OF_VALUES}|\S++)){{0,4}}+\s?"
 #: Quotes, brackets and other signs before and after a value that are not part of it.
 OPENING, CLOSING = r"^[^\p{L}\p{N}+]+", r"[^\p{L}\p{N}]+$"
 
 
 def _matches(kind: str, pattern: str) -> Column:
-    """All matches in ``text``: kind, characters between the match before and this one, text, and the end of what stands between."""
+    """All matches in ``text``: kind, characters between the match before and this one, text, and the last words between."""
     text = F.col("text")
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     return F.transform(F.filter(parts, lambda x: x["match"].isNotNull()), lambda x: F.struct(
-        F.lit(kind).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("value"), F.substring(x["gap"], -60, 60).alias("left")))
+        F.lit(kind).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("value"), F.reverse(F.regexp_extract(F.reverse(x["gap"]), LAST_WORDS, 0)).alias("left")))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -76,22 +80,25 @@ def _entities(rows: DataFrame) -> DataFrame:
         .withColumn("contexts", F.array_except(words, F.array(F.lit(""), F.lit("0")))).drop("gap", "number", "left", "before")
 
 
-def trusted_patterns(edges: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
+def trusted_patterns(edges: DataFrame, confidence: float = 0.8, support: int = 3) -> DataFrame:
     """Patterns whose values are mostly known, as ``(context, kind)``.
 
     ``edges`` holds distinct ``(context, value, kind)``; ``kind`` is null where the value's form
     says nothing. A pattern is trusted for a kind when at least ``support`` distinct values, and a
-    share of ``confidence`` of all it precedes, are known to be of that kind.
+    share of ``confidence`` of all it precedes, are known to be of that kind. Trust spreads until no
+    further value becomes known.
     """
     known = edges.where("kind is not null").select("value", "kind").distinct()
     totals = edges.groupBy("context").agg(F.countDistinct("value").alias("total"))
-    for _ in range(rounds):
+    while True:
         hits = edges.select("context", "value").distinct().join(known, "value").groupBy("context", "kind").agg(F.count("*").alias("hits"))
         trusted = stored(hits.where(F.col("hits") >= support).join(totals, "context").where(F.col("hits") >= confidence * F.col("total"))
                          .groupBy("context").agg(F.max_by("kind", F.struct("hits", "kind")).alias("kind")), "patterns")
         reached = edges.select("context", "value").join(trusted, "context").select("value", "kind").distinct()
-        known = stored(known.union(reached).distinct(), "instances")
-    return trusted
+        new = stored(reached.join(known, ["value", "kind"], "left_anti"), "instances")
+        if new.isEmpty():
+            return trusted
+        known = known.union(new)
 
 
 def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
