@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a share of all words. A source with a target of r times its size takes every
-document floor(r) times; the rest of the target is a random sample of its documents. Documents
-are ranked by their random odds over the odds of being included, and taken in that order until
-the target is reached, which fixes the size of the sample while keeping the chances. The order
-statistic comes from a hash, so reruns agree.
+document floor(r) times; the rest of the target is a random sample of its documents, in which long
+documents have better chances than short ones. Documents are ranked by their random odds over the
+odds of being included, and taken in that order until the target is reached, which fixes the size
+of the sample while keeping the chances. The order statistic comes from a hash, so reruns agree.
 """
 
 from __future__ import annotations
@@ -33,7 +33,16 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     left = F.sum("source_size").over(everything) - (F.sum(most * F.col("source_size")).over(by_room) - most * F.col("source_size"))
     weights = F.sum("weight").over(everything) - F.sum("weight").over(by_room) + F.col("weight")
     return weighted.withColumn("rate", left / weights).withColumn("rate", F.max("rate").over(everything)) \
-        .select("source", "source_size", F.least(most * F.col("source_size"), F.col("rate") * F.col("weight")).alias("target"))
+        .select(*sizes.columns, F.least(most * F.col("source_size"), F.col("rate") * F.col("weight")).alias("target"))
+
+
+def inclusion_chance(rate: Column, size: Column, mean_size: Column) -> Column:
+    """Chance of a document to be sampled: its odds are those of ``rate``, in proportion to its size.
+
+    One more word on both sides gives documents without words a chance too.
+    """
+    odds = rate / (1 - rate) * (size + 1) / (mean_size + 1)
+    return odds / (1 + odds)
 
 
 def pareto_rank(chance: Column, draw: Column) -> Column:
@@ -59,14 +68,14 @@ def mix_sources(docs: DataFrame, most: float = 3.0, seed: int = 1, steps: int =
     text_key = F.xxhash64("text")
     rows = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key.alias("text_key"), "source",
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     targets = stored(source_targets(sizes, most), "targets").withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     # A target within rounding of a whole number of copies needs no sample.
     whole = F.floor(rate + 1e-9)
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_key", F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
     ranked = rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name") \
-        .withColumn("whole", whole).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0))) \
+        .withColumn("whole", whole).withColumn("chance", inclusion_chance(F.greatest(rate - F.col("whole"), F.lit(0.0)), F.col("size"), F.col("mean_size"))) \
         .withColumn("rank", F.when(F.col("chance") > 0, pareto_rank(F.col("chance"), draw))) \
         .withColumn("step", F.floor(F.col("rank") * steps))
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
