@@ -95,15 +95,15 @@ def _average(copies: pa.Table) -> pa.Table:
 
 
 def fit_model(training: DataFrame, vocabulary: Vocabulary, by_rank: np.ndarray, frequencies: np.ndarray, rounds: int = 3,
-              few_words: int = 5_000_000, units: int = 32) -> tuple[RecurrentModel, int]:
+              units: int = 32) -> tuple[RecurrentModel, int]:
     """A model trained on every text of ``training``, and the number of words it was trained on.
 
-    Each round takes its share of the texts; of a corpus of up to ``few_words`` words, all of them.
+    Each round takes its share of the texts, so the rounds together take each text once.
     """
     model, used = RecurrentModel.start(frequencies, units, 3), 0
     share = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(rounds))
     for k in range(rounds):
-        texts = training.select("text") if frequencies.sum() <= few_words else training.select("text").where(share == k)
+        texts = training.select("text").where(share == k)
         shared = training.sparkSession.sparkContext.broadcast(model)
         schema = "chunk int, words bigint, data binary"
         found = texts.mapInArrow(_fit(shared, vocabulary, by_rank, 0.005 * (1 - k / rounds)), schema).groupBy("chunk").applyInArrow(_average, schema).collect()
@@ -142,9 +142,10 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 64 * MEMBE
     shared = spark.sparkContext.broadcast(model)
 
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    # The partitions grow with the blocks, so that few blocks meet in one task.
     blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_chars))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text") \
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")).repartition("block")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")).repartition(4 * blocks, "block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

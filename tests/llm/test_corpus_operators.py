@@ -20,7 +20,7 @@ from geomonitor.llm.language_id import identify_languages, keep_identified, lang
 from geomonitor.llm.license_templates import compile_template, scan_licenses, word_hash
 from geomonitor.llm.packing import plan_sequences, seat, seats
 from geomonitor.llm.paragraph_dedup import repeated_passages
-from geomonitor.llm.personal_data import find_personal_data, mask_personal_data
+from geomonitor.llm.personal_data import find_personal_data, mask_personal_data, trusted_patterns
 from geomonitor.llm.recurrent_lm import RecurrentModel, gradients, score
 from geomonitor.llm.sequence_packing import pack_documents
 from geomonitor.llm.source_mixing import apply_mix, mix_sources
@@ -219,6 +219,21 @@ def test_gradients_and_whole_text_scores():
     assert np.allclose(score(model, text, np.array([0, 5]), window=2), score(model, text, np.array([0, 5]), window=5))
 
 
+def test_contexts_are_whole_words(spark):
+    """Words that only end alike are different contexts. The keys are made up."""
+    tail = "x" * 80
+    rows = [(k, f"the badge{tail} {'%040x' % (k * 7**40)}") for k in range(1, 5)] + [(9, f"the room{tail} X-17")]
+    found = {r.doc_id: r.spans for r in find_personal_data(prepared(spark).createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[9] == [] and len(found[1]) == 1
+
+
+def test_trust_spreads_to_the_end(spark):
+    """Each context shares its values with the next one, and only the first is known by form."""
+    edges = [(f"c{k}", f"v{k + i}", "secret" if k + i < 4 else None) for k in range(0, 24) for i in range(5)]
+    edges = prepared(spark).createDataFrame(edges, "context string, value string, kind string").groupBy("context", "value").agg({"kind": "max"}).toDF("context", "value", "kind")
+    assert {r.context for r in trusted_patterns(edges).collect()} == {f"c{k}" for k in range(24)}
+
+
 def test_text_scores(docs, texts):
     found = {r.doc_id: r for r in score_texts(docs.where("doc_id != 7"), docs.where("doc_id < 50 and doc_id != 7")).collect()}
     assert found[63].n_tokens == found[62].n_tokens == 1 and found[67].n_tokens == 9001
@@ -228,9 +243,8 @@ def test_text_scores(docs, texts):
 
 def test_model_learns_from_every_text(spark):
     frame = prepared(spark).createDataFrame([(k, f"a{k} b c") for k in range(3000)], "doc_id bigint, text string")
-    for few_words, times in ((0, 1), (10**6, 3)):
-        _, used = fit_model(frame, Vocabulary([]), np.empty(0, np.int64), np.array([3000.0, 9000]), few_words=few_words)
-        assert used == times * 12000
+    _, used = fit_model(frame, Vocabulary([]), np.empty(0, np.int64), np.array([3000.0, 9000]))
+    assert used == 12000
 
 
 def test_mix_reaches_targets(spark):
@@ -245,6 +259,11 @@ def test_mix_reaches_targets(spark):
     assert abs(sum(r.target for r in sources.values()) - sum(r.size for r in found)) < 1e-6 * len(found) or sources[None].target == 3 * sources[None].source_size
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(frame).collect()))
     assert apply_mix(frame).count() == sum(r.copies for r in found)
+    # Of a source that gives a part of its documents, long ones are taken more often.
+    sampled = [r for r in found if r.source == "a" and r.size]
+    share = lambda some: sum(r.copies for r in some) / len(some)
+    assert sources["a"].target < sources["a"].source_size
+    assert share([r for r in sampled if r.size > 15]) > 1.2 * share([r for r in sampled if r.size <= 15])
 
 
 def test_pipeline_on_odd_and_empty_tables(spark, docs):
