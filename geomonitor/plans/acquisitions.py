@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import acquisitions as acq
 from ..operators import telemetry
-from ..sinks import write_new_version
+from ..sinks import publish_table
 from ..sources import listing
 from ..tables import FleetTables
 from .catalog import task_catalog_of
@@ -68,5 +68,6 @@ def acquisition_day_report(spark: SparkSession, root: str, config: str = acq.DEF
     return acq.acquisition_day_report(first, index, acq.acquisition_neighbours(q, index), images, catalog, stats)
 
 
-def write_acquisition_day_report(spark: SparkSession, root: str, out_path: str, **params) -> str:
-    return write_new_version(acquisition_day_report(spark, root, **params), out_path, ["site_id"], ["proj_date"])
+def write_acquisition_day_report(spark: SparkSession, root: str, table: str = "acquisition_day_report", **params) -> DataFrame:
+    """Publish the report of each acquisition day, by site."""
+    return publish_table(acquisition_day_report(spark, root, **params), table, ["site_id"], ["proj_date"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import catalog as cat
 from ..operators import projects as pj
 from ..operators.common import keys_frame
-from ..sinks import write_new_version
+from ..sinks import publish_table
 from ..sources import listing
 from ..tables import FleetTables
 
@@ -74,16 +74,11 @@ def rejected_projects(spark: SparkSession, root: str, min_date=listing.DEFAULT_M
         F.col("reason").isNotNull())
 
 
-def write_task_catalog(spark: SparkSession, root: str, out_path: str,
-                       min_date: dt.date | str = listing.DEFAULT_MIN_DATE, **params) -> str:
-    """Build the catalog and publish it as the new current version, partitioned by site.
-
-    Rejected project files are written beside it (``<out_path>_rejects``) in the same way.
-    """
-    catalog = build_task_catalog(spark, root, min_date, **params)
-    written = write_new_version(catalog, out_path, ["site_id"], ["project_id", "task_id"])
-    write_new_version(rejected_projects(spark, root, min_date), f"{out_path.rstrip('/')}_rejects", ["site_id"])
-    return written
+def write_task_catalog(spark: SparkSession, root: str, table: str = "task_catalog",
+                       min_date: dt.date | str = listing.DEFAULT_MIN_DATE, **params) -> DataFrame:
+    """Publish the catalog by site, and rejected project files as ``<table>_rejects``."""
+    publish_table(rejected_projects(spark, root, min_date), f"{table}_rejects", ["site_id"])
+    return publish_table(build_task_catalog(spark, root, min_date, **params), table, ["site_id"], ["project_id", "task_id"])
 
 
 def task_list(spark: SparkSession, root: str, counts: bool = True) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import exports, telemetry
 from ..session import scratch_path
-from ..sinks import read_current, write_documents, write_new_version, write_site_archives
+from ..sinks import keep_for_run, write_documents, write_site_archives
 from ..sources import listing
 from ..sources.archives import archive_rows
 from ..tables import FleetTables
-from . import published
-from .catalog import task_catalog_of
+from .catalog import build_task_catalog, task_catalog_of
+from .telemetry import build_temperature_series, build_voltage_series
 
 
 def _inversion_dat(spark: SparkSession, root: str, datatype: str = "resistivity", exclude_negative: bool = True) -> DataFrame:
@@ -48,11 +48,8 @@ def write_info_files(spark: SparkSession, root: str, out_path: str) -> DataFrame
 def _exported(docs: DataFrame, name: str, out_path: str | None) -> DataFrame:
     """Store ``docs`` as a table, write the files from it and return it."""
     spark = docs.sparkSession
-    out = out_path or scratch_path(spark, name)
-    table = f"{out.rstrip('/')}/_documents"
-    write_new_version(docs, table, ["site_id"])
-    stored = read_current(spark, table, docs.schema).select(*docs.columns)
-    write_documents(stored, out)
+    stored = keep_for_run(docs, name)
+    write_documents(stored, out_path or scratch_path(spark, name))
     return stored.drop("site_id")
 
 
@@ -77,10 +74,10 @@ def export_feather_archives(spark: SparkSession, root: str, out_path: str | None
     They lie at ``<out_path>/<site_id>/<archive>.feather``. Returns a row per file, read back from it.
     """
     out = out_path or scratch_path(spark, "feather-archives")
-    series = published.voltage_series(spark, root)
+    series = keep_for_run(build_voltage_series(spark, root), "voltage-series")
     archives = {
-        "task_info": ("catalog", published.task_catalog(spark, root), ["proj_date", "proj_name", "task_id"]),
-        "temperature": ("temperature", published.temperature_series(spark, root), ["Time"]),
+        "task_info": ("catalog", keep_for_run(build_task_catalog(spark, root), "task-catalog"), ["proj_date", "proj_name", "task_id"]),
+        "temperature": ("temperature", keep_for_run(build_temperature_series(spark, root), "temperature-series"), ["Time"]),
         "supply_voltage": ("voltage", series, ["DateTime"]),
         "battery_stats": ("statistics", telemetry.daily_battery_stats(series), ["DateTime"]),
     }

@@ -4,26 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
-from ..sinks import read_current, write_new_version
+from ..sinks import publish_table
 from ..sources import deliveries, folders
 from ..tables import FleetTables
 
 
-def land_logger_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Lines of the raw logger files in ``logger_deliveries``, by site, with rejected deliveries beside them."""
+def land_logger_files(spark: SparkSession, root: str, table: str = "landed_logger_lines") -> DataFrame:
+    """Lines of the raw logger files in ``logger_deliveries``, by site; rejected deliveries go to ``<table>_rejects``."""
     delivered = FleetTables(spark, root).raw("logger_deliveries")
-    out = (out_path or scratch_path(spark, "logger-lines")).rstrip("/")
-    rejected = deliveries.rejected_deliveries(delivered)
-    write_new_version(rejected, f"{out}_rejects")
-    lines = deliveries.delivered_lines(delivered, read_current(spark, f"{out}_rejects", rejected.schema))
-    write_new_version(lines, out, ["site_id"], ["file", "line_no"])
-    return read_current(spark, out, lines.schema).select(*lines.columns)
+    rejected = publish_table(deliveries.rejected_deliveries(delivered), f"{table}_rejects")
+    return publish_table(deliveries.delivered_lines(delivered, rejected), table, ["site_id"], ["file", "line_no"])
 
 
-def land_file_listing(spark: SparkSession, fleet_dir: str, out_path: str | None = None) -> DataFrame:
+def land_file_listing(spark: SparkSession, fleet_dir: str, table: str = "landed_file_listing") -> DataFrame:
     """The listing of all files below ``fleet_dir``, as ``project_files``."""
-    out = out_path or scratch_path(spark, "file-listing")
-    listing = folders.list_landing_folders(spark, fleet_dir)
-    write_new_version(listing, out)
-    return read_current(spark, out, listing.schema)
+    return publish_table(folders.list_landing_folders(spark, fleet_dir), table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import health, instants, telemetry
 from ..session import checkpoint_root
-from ..sinks import write_new_version
+from ..sinks import publish_table
 from ..sources import logs
 from ..tables import FleetTables
 from .catalog import task_catalog_of
@@ -36,21 +36,21 @@ def build_voltage_series(spark: SparkSession, root: str) -> DataFrame:
     return series_of(FleetTables(spark, root))
 
 
-def write_voltage_series(spark: SparkSession, root: str, out_path: str) -> str:
-    """Publish the series partitioned by site and month, and its rejected lines beside it."""
+def write_voltage_series(spark: SparkSession, root: str, table: str = "voltage_series") -> DataFrame:
+    """Publish the series by site and month, and its rejected lines as ``<table>_rejects``."""
     f = FleetTables(spark, root)
     series = series_of(f).withColumn("month", F.date_format("ts", "yyyy-MM"))
-    written = write_new_version(series, out_path, ["site_id", "month"], ["file", "line_no"])
-    write_new_version(logs.voltage_rejects(f.raw("logger_lines")), f"{out_path.rstrip('/')}_rejects", ["site_id"])
-    return written
+    publish_table(logs.voltage_rejects(f.raw("logger_lines")), f"{table}_rejects", ["site_id"])
+    return publish_table(series, table, ["site_id", "month"], ["file", "line_no"]).drop("month")
 
 
 def build_daily_battery_stats(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.daily_battery_stats(series_of(FleetTables(spark, root)))
 
 
-def write_daily_battery_stats(spark: SparkSession, root: str, out_path: str) -> str:
-    return write_new_version(build_daily_battery_stats(spark, root), out_path, ["site_id"], ["day"])
+def write_daily_battery_stats(spark: SparkSession, root: str, table: str = "daily_battery_stats") -> DataFrame:
+    """Publish the daily statistics by site."""
+    return publish_table(build_daily_battery_stats(spark, root), table, ["site_id"], ["day"])
 
 
 def voltage_charge_cycles(spark: SparkSession, root: str) -> DataFrame:
@@ -76,11 +76,11 @@ def build_temperature_series(spark: SparkSession, root: str) -> DataFrame:
                                      f.raw("survey_measures"))
 
 
-def write_temperature_series(spark: SparkSession, root: str, out_path: str) -> str:
+def write_temperature_series(spark: SparkSession, root: str, table: str = "temperature_series") -> DataFrame:
     """Rebuild the whole temperature series, sorted by time (NULL times last)."""
     series = build_temperature_series(spark, root).orderBy(F.col("time").asc_nulls_last(), "project_id",
                                                            "source", "source_row_no")
-    return write_new_version(series, out_path)
+    return publish_table(series, table)
 
 
 def task_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +106,11 @@ def incomplete_surveys(spark: SparkSession, root: str, min_pct: float = 80.0) ->
                                      f.raw("electrode_tests"), min_pct)
 
 
+def write_incomplete_surveys(spark: SparkSession, root: str, table: str = "incomplete_surveys", min_pct: float = 80.0) -> DataFrame:
+    """Publish the report on surveys that fell short of their plan, by site."""
+    return publish_table(incomplete_surveys(spark, root, min_pct), table, ["site_id"])
+
+
 def site_daily_health(spark: SparkSession, root: str) -> DataFrame:
     f = FleetTables(spark, root)
     temps = health.temperature_series(f.raw("survey_tasks"), f.raw("instrument_events"), f.raw("readings"),
@@ -152,8 +157,9 @@ def instant_explainer(spark: SparkSession, root: str) -> DataFrame:
     return instants.instant_explainer(probes, at, anchors, context)
 
 
-def write_instant_explainer(spark: SparkSession, root: str, out_path: str) -> str:
-    return write_new_version(instant_explainer(spark, root), out_path, ["site_id"])
+def write_instant_explainer(spark: SparkSession, root: str, table: str = "instant_explainer") -> DataFrame:
+    """Publish what happened at each probed instant, by site."""
+    return publish_table(instant_explainer(spark, root), table, ["site_id"])
 
 
 def boot_sessions(spark: SparkSession, root: str) -> DataFrame:

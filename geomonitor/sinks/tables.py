@@ -1,27 +1,28 @@
 """Table writers with the replacement guarantees the jobs need.
 
-* ``write_new_version``: a full rebuild is written to a new version folder and then made
-  current by creating one small marker file with a rename, so readers switch from the old
-  copy to the new one atomically and never see a half-written table. Old versions are left in
-  place for the operator's retention policy.
-* ``append_version``: new rows are published beside the current version in the same way;
-  nothing stored is read or written again.
+* ``publish_table``: a full rebuild is saved as a catalog table of its own, then the view that
+  readers use is switched to it in one step of the catalog. Readers see the old rows or the new
+  ones, never half a table. Earlier tables stay until their owner drops them.
+* ``add_rows``: new rows are inserted into the published table; nothing stored is read or
+  written again.
 * ``replace_partitions``: dynamic partition overwrite; only partitions present in the new
   rows are replaced.
+* ``keep_for_run``: an intermediate result in scratch space, without a name.
+
+Published tables outlast the session where it has a lasting catalog, such as a Hive metastore.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSIONS = "_versions"
-# Version folders are partitions of this column, so that several can be read as one table.
-VERSION_COLUMN = "table_version"
-FULL, ADDED = "v", "a"
+from ..session import scratch_path
+
+# Property of a published view: the table that holds its rows.
+STORED_IN = "stored_in"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,73 +49,50 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[str, str]:
     return root, root.replace("s3a://", "s3://", 1)
 
 
-def _version_name(kind: str = FULL) -> str:
-    return f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _arranged(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
+    """Rows of one partition may be spread over several tasks where it is large."""
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    return out.sortWithinPartitions(*(partition_by or []), *sort_within) if sort_within else out
 
 
-def write_new_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and make it current."""
-    return _publish(df, path, FULL, partition_by, sort_within)
+def publish_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                  sort_within: list[str] | None = None) -> DataFrame:
+    """Make the rows of ``df`` the new content of ``table`` and return them as stored."""
+    spark = df.sparkSession
+    stored = f"{table}_{uuid.uuid4().hex}"
+    _arranged(df, partition_by, sort_within).write.saveAsTable(stored, format="parquet", partitionBy=partition_by)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{STORED_IN}' = '{stored}') AS SELECT * FROM {stored}")
+    return spark.table(stored).select(*df.columns)
 
 
-def append_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                   sort_within: list[str] | None = None) -> str:
-    """Add the rows of ``df`` to the current version of the table at ``path``."""
-    return _publish(df, path, ADDED, partition_by, sort_within)
+def stored_in(spark: SparkSession, table: str) -> str:
+    """Name of the catalog table that holds the rows of the published ``table``."""
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{STORED_IN}')").first()["value"]
 
 
-def _publish(df: DataFrame, path: str, kind: str, partition_by: list[str] | None, sort_within: list[str] | None) -> str:
-    """Write ``df`` to a folder of its own, then publish it.
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder of the rows of the published ``table``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {stored_in(spark, table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
 
-    An empty marker ``<path>/_versions/<version>`` is created by renaming a staged file to its
-    unique name. The latest marker of a full version and all later additions name the current
-    table, so the switch is one atomic rename and nothing is ever overwritten or removed.
-    Rows of one partition may be spread over several tasks where it is large.
-    """
-    spark = df.sparkSession
-    root = path.rstrip("/")
-    version = _version_name(kind)
-    folder = f"{root}/{VERSION_COLUMN}={version}"
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    if sort_within:
-        out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    fs, staged = _fs(spark, f"{root}/{VERSIONS}/_staged-{uuid.uuid4().hex}")
-    fs.create(staged, False).close()
-    _, marker = _fs(spark, f"{root}/{VERSIONS}/{version}")
-    if not fs.rename(staged, marker):
-        raise RuntimeError(f"could not publish version {version} of {root}")
-    return folder
-
-
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the current table at ``path``: the last full version and what was added since."""
-    root = path.rstrip("/")
-    fs, versions = _fs(spark, f"{root}/{VERSIONS}")
-    if not fs.exists(versions):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(versions)]
-    names = sorted((n for n in names if n.startswith((f"{FULL}-", f"{ADDED}-"))), key=lambda n: n[2:])
-    full = [i for i, n in enumerate(names) if n.startswith(FULL)]
-    return [f"{root}/{VERSION_COLUMN}={n}" for n in names[full[-1] if full else 0:]]
-
-
-def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The current table at ``path`` as published by this module (None if none).
-
-    ``schema`` may name some of the columns only; it is needed where the table may be empty.
+
+def add_rows(df: DataFrame, table: str, whole: list[str]) -> None:
+    """Insert ``df`` into the published ``table``.
+
+    Rows that agree in ``whole`` (which includes the table's partition columns) go into one
+    file. Files appear one by one but each at once, so after an interrupted run such a group is
+    stored completely or not at all.
     """
-    folders = current_folders(spark, path)
-    if not folders:
-        return None
-    reader = spark.read.option("basePath", path.rstrip("/"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*folders).drop(VERSION_COLUMN)
+    stored = stored_in(df.sparkSession, table)
+    columns = df.sparkSession.table(stored).columns
+    df.select(*columns).repartition(*whole).write.insertInto(stored)
+
+
+def keep_for_run(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to scratch space and read back, so that what follows does not compute it again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -154,6 +132,6 @@ def write_documents(docs: DataFrame, path: str, folder_col: str = "site_id") ->
     manifest = (docs.select(F.col(folder_col).alias("folder"), "file_name", "document")
                 .mapInPandas(write, MANIFEST_SCHEMA))
     # Running the manifest write runs the document writes exactly once.
-    manifest_path = f"{root}/_manifest/{_version_name()}"
+    manifest_path = f"{root}/_manifest/{uuid.uuid4().hex}"
     manifest.write.mode("errorifexists").parquet(manifest_path)
     return docs.sparkSession.read.parquet(manifest_path)

@@ -2,8 +2,9 @@
 
 A project whose folder is already in the stored catalog of its site is never read again;
 projects that were rejected or had no tasks give no catalog rows and so are tried again on
-the next batch run. A refresh reads the tables for its new projects only and adds their tasks
-to the stored catalog, whose files stay as they are.
+the next batch run. A refresh reads the tables for its new projects only and inserts their
+tasks into the stored catalog, a published table whose files stay as they are. The tasks of a
+project are stored together, so an interrupted refresh leaves no project half stored.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.catalog import task_catalog
 from ..session import scratch_path
-from ..sinks import append_version, read_current, write_new_version
+from ..sinks import add_rows, publish_table
 from ..sources import listing
 from ..tables import FleetTables
 
 PROJECT_SCHEMA = "project_id string, site_id string, proj_name string, proj_date date"
 
 
-def new_projects(f: FleetTables, files: DataFrame, catalog_path: str, force: bool = False,
+def new_projects(f: FleetTables, files: DataFrame, table: str, force: bool = False,
                  min_date=listing.DEFAULT_MIN_DATE) -> DataFrame:
     """Accepted projects in ``files`` that have tasks and whose folder the stored catalog lacks.
 
@@ -27,9 +28,9 @@ def new_projects(f: FleetTables, files: DataFrame, catalog_path: str, force: boo
     """
     spark = f.spark
     projects = listing.accepted_projects(files, min_date)
-    stored = None if force else read_current(spark, catalog_path, "site_id string, proj_name string")
-    if stored is not None:
-        projects = projects.join(stored.distinct(), ["site_id", "proj_name"], "left_anti")
+    if not force:
+        stored = spark.table(table).select("site_id", "proj_name").distinct()
+        projects = projects.join(stored, ["site_id", "proj_name"], "left_anti")
     path = scratch_path(spark, "new-projects")
     projects.join(f.raw("survey_tasks").select("project_id"), "project_id", "left_semi").write.parquet(path)
     return spark.read.schema(PROJECT_SCHEMA).parquet(path)
@@ -43,27 +44,34 @@ def catalog_rows(f: FleetTables, projects: DataFrame, nominal_protocols=None, mo
     return task_catalog(projects, *own, listing.protocol_sizes(f.project_files), nominal_protocols, modes)
 
 
-def refresh(f: FleetTables, files: DataFrame, catalog_path: str, force: bool = False,
+def ensure_catalog(f: FleetTables, table: str) -> None:
+    """Publish an empty catalog as ``table`` unless there is one."""
+    if not f.spark.catalog.tableExists(table):
+        empty = catalog_rows(f, f.spark.createDataFrame([], PROJECT_SCHEMA))
+        publish_table(f.spark.createDataFrame([], empty.schema), table, ["site_id"])
+
+
+def refresh(f: FleetTables, files: DataFrame, table: str, force: bool = False,
             min_date=listing.DEFAULT_MIN_DATE, **params) -> None:
     """Add the tasks of the new projects in ``files`` to the stored catalog; ``force`` rebuilds it."""
-    projects = new_projects(f, files, catalog_path, force, min_date)
-    if force or not projects.isEmpty():
-        publish = write_new_version if force else append_version
-        publish(catalog_rows(f, projects, **params), catalog_path, ["site_id"], ["project_id", "task_id"])
+    projects = new_projects(f, files, table, force, min_date)
+    if force:
+        publish_table(catalog_rows(f, projects, **params), table, ["site_id"], ["project_id", "task_id"])
+    elif not projects.isEmpty():
+        add_rows(catalog_rows(f, projects, **params), table, ["site_id", "project_id"])
 
 
-def stored_catalog(f: FleetTables, catalog_path: str) -> DataFrame:
-    """The stored catalog; no rows where nothing was stored yet."""
-    schema = catalog_rows(f, f.spark.createDataFrame([], PROJECT_SCHEMA)).schema
-    stored = read_current(f.spark, catalog_path, schema)
-    return f.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+def stored_catalog(f: FleetTables, table: str) -> DataFrame:
+    """The stored catalog, its columns in the order of the task catalog."""
+    return f.spark.table(table).select(*catalog_rows(f, f.spark.createDataFrame([], PROJECT_SCHEMA)).columns)
 
 
-def refresh_batch(spark: SparkSession, root: str, catalog_path: str, force: bool = False, **params) -> DataFrame:
-    """Refresh the catalog at ``catalog_path`` from everything landed under ``root`` and return it."""
+def refresh_batch(spark: SparkSession, root: str, table: str, force: bool = False, **params) -> DataFrame:
+    """Refresh the catalog in ``table`` from everything landed under ``root`` and return it."""
     f = FleetTables(spark, root)
-    refresh(f, f.project_files, catalog_path, force, **params)
-    return stored_catalog(f, catalog_path)
+    ensure_catalog(f, table)
+    refresh(f, f.project_files, table, force, **params)
+    return stored_catalog(f, table)
 
 
 class CatalogStream:
@@ -71,13 +79,14 @@ class CatalogStream:
     files adds the tasks of its unseen projects. A replayed batch finds its projects already
     stored and adds nothing."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog_path: str, **params):
+    def __init__(self, spark: SparkSession, root: str, table: str, **params):
         self.fleet = FleetTables(spark, root)
-        self.catalog_path = catalog_path
+        self.table = table
         self.params = params
+        ensure_catalog(self.fleet, table)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        refresh(self.fleet, batch, self.catalog_path, **self.params)
+        refresh(self.fleet, batch, self.table, **self.params)
 
     def start(self, listing_stream: DataFrame, checkpoint: str):
         return listing_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

@@ -24,7 +24,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     s = build_session("local[4]", "geomonitor-tests", shuffle_partitions=4,
-                      extra={"spark.default.parallelism": "4"})
+                      extra={"spark.default.parallelism": "4", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-")})
     s.sparkContext.setLogLevel("ERROR")
     return s
 

@@ -58,11 +58,10 @@ def test_latest_readable_delivery_counts(spark):
 
 
 def test_rejects_are_stored_beside_the_lines(spark):
-    out = tempfile.mkdtemp(prefix="lines-") + "/lines"
-    landed = landing.land_logger_files(spark, os.path.join(data_dir(), "odd"), out)
+    landed = landing.land_logger_files(spark, os.path.join(data_dir(), "odd"), "lines_of_odd_files")
     assert landed.columns == ["file", "line_no", "site_id", "line"] and landed.count() > 1000
     assert landed.groupBy("file", "line_no").count().where("count > 1").isEmpty()
-    assert os.path.isdir(f"{out}_rejects")
+    assert "reason" in spark.table("lines_of_odd_files_rejects").columns
 
 
 def test_every_file_at_any_depth_is_listed(spark):

@@ -3,30 +3,41 @@
 import glob
 import os
 import tempfile
+import uuid
 
 import pandas as pd
 import pytest
 from conftest import data_dir, rows
 
-from geomonitor.plans import acquisitions, catalog, exports, published, telemetry
+from geomonitor.plans import acquisitions, catalog, exports, telemetry
+from geomonitor.sinks import publish_table
 from geomonitor.sources import archives
 
 
 @pytest.mark.parametrize("job, build", [
-    (published.task_catalog, catalog.build_task_catalog),
-    (published.voltage_series, telemetry.build_voltage_series),
-    (published.daily_battery_stats, telemetry.build_daily_battery_stats),
-    (published.temperature_series, telemetry.build_temperature_series),
-    (published.instant_explainer, telemetry.instant_explainer),
-    (published.acquisition_day_report, acquisitions.acquisition_day_report),
+    (catalog.write_task_catalog, catalog.build_task_catalog),
+    (telemetry.write_voltage_series, telemetry.build_voltage_series),
+    (telemetry.write_daily_battery_stats, telemetry.build_daily_battery_stats),
+    (telemetry.write_temperature_series, telemetry.build_temperature_series),
+    (telemetry.write_instant_explainer, telemetry.instant_explainer),
+    (acquisitions.write_acquisition_day_report, acquisitions.acquisition_day_report),
 ])
 def test_stored_result_equals_the_built_one(spark, job, build):
-    root, out = os.path.join(data_dir(), "sf0.001"), os.path.join(tempfile.mkdtemp(prefix="published-"), "table")
+    root, table = os.path.join(data_dir(), "sf0.001"), f"published_{uuid.uuid4().hex}"
     built = build(spark, root)
     want = sorted(map(str, built.collect()))
     for _ in range(2):  # the second run replaces the first
-        stored = job(spark, root, out)
+        stored = job(spark, root, table)
         assert stored.dtypes == built.dtypes and sorted(map(str, stored.collect())) == want
+        assert spark.table(table).count() == len(want)
+
+
+def test_readers_keep_the_rows_they_opened(spark):
+    table = f"published_{uuid.uuid4().hex}"
+    publish_table(spark.range(3).selectExpr("id", "'007' site_id"), table, ["site_id"])
+    opened = spark.table(table)
+    publish_table(spark.range(5).selectExpr("id", "'008' site_id"), table, ["site_id"])
+    assert [r["site_id"] for r in opened.collect()] == ["007"] * 3 and spark.table(table).count() == 5
 
 
 def test_exported_files_hold_the_documents(spark):

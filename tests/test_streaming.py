@@ -1,8 +1,8 @@
 import datetime as dt
-import glob
 import os
 import statistics
 import tempfile
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from geomonitor.plans import catalog as cat
 from geomonitor.plans import streams as st
 from geomonitor.plans import telemetry as tel
-from geomonitor.sinks.tables import current_folders
 from geomonitor.streaming.catalog import CatalogStream, refresh_batch, stored_catalog
 from geomonitor.streaming.sources import run_available, table_stream
 from geomonitor.streaming.voltage import VoltageRefresh
@@ -54,42 +53,53 @@ def test_voltage_refresh_equals_batch_with_late_lines(spark):
 
 def test_catalog_refresh_adds_nothing_on_rerun(spark):
     root = os.path.join(data_dir(), "sf0.001")
-    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
-    first = refresh_batch(spark, root, path).count()
-    again = refresh_batch(spark, root, path).count()
+    table = f"catalog_{uuid.uuid4().hex}"
+    first = refresh_batch(spark, root, table).count()
+    again = refresh_batch(spark, root, table).count()
     full = cat.build_task_catalog(spark, root).count()
     assert first == again == full
 
 
 def test_catalog_refresh_in_batches_equals_one_build(spark):
     root = os.path.join(data_dir(), "sf0.01")
-    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
-    stream = CatalogStream(spark, root, path)
+    table = f"catalog_{uuid.uuid4().hex}"
+    stream = CatalogStream(spark, root, table)
     files = stream.fleet.project_files
     folder = F.regexp_replace("path", "/[^/]*$", "")
     with_tasks = cat.build_task_catalog(spark, root).select("project_id").distinct()
     folders = sorted(r[0] for r in files.where("path like '%.db'").join(
         with_tasks, F.col("path").endswith(F.col("project_id")), "left_semi").select(folder).distinct().collect())
     assert len(folders) >= 3
-    published = []
+    added = []
     for batch in (0, 1, 1, 2):  # the second batch is replayed
-        before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*/*.parquet")}
+        before = set(spark.table(table).inputFiles())
         stream.process(files.where(folder.isin(folders[batch::3])), batch)
-        assert before.items() <= {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*/*.parquet")}.items()
-        published.append(len(current_folders(spark, path)))
-    assert published == [1, 2, 2, 3]
-    stored, built = stored_catalog(stream.fleet, path), cat.build_task_catalog(spark, root)
+        after = set(spark.table(table).inputFiles())
+        assert before <= after
+        added.append(len(after - before) > 0)
+    assert added == [True, True, False, True]
+    stored, built = stored_catalog(stream.fleet, table), cat.build_task_catalog(spark, root)
     assert stored.columns == built.columns
     assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
-    rebuilt = refresh_batch(spark, root, path, force=True)
-    assert len(current_folders(spark, path)) == 1 and rebuilt.exceptAll(built).isEmpty() and rebuilt.count() == built.count()
+    rebuilt = refresh_batch(spark, root, table, force=True)
+    assert rebuilt.exceptAll(built).isEmpty() and rebuilt.count() == built.count()
+
+
+def test_catalog_stream_goes_on_where_it_ended(spark):
+    root, table = os.path.join(data_dir(), "sf0.001"), f"catalog_{uuid.uuid4().hex}"
+    first = rows(st.refresh_task_catalog(spark, root, table), ["project_id", "task_id"])
+    files = set(spark.table(table).inputFiles())
+    assert first and rows(st.refresh_task_catalog(spark, root, table), ["project_id", "task_id"]) == first
+    assert set(spark.table(table).inputFiles()) == files
+    assert rows(st.refresh_task_catalog(spark, root, table, force=True), ["project_id", "task_id"]) == first
+    assert rows(st.refresh_task_catalog(spark, root, table), ["project_id", "task_id"]) == first
 
 
 def test_catalog_refresh_without_projects_is_empty(spark, tables):
-    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "catalog")
+    table = f"catalog_{uuid.uuid4().hex}"
     root = tables.complete()
-    assert refresh_batch(spark, root, path).count() == 0
-    assert refresh_batch(spark, root, path, force=True).count() == 0
+    assert refresh_batch(spark, root, table).count() == 0
+    assert refresh_batch(spark, root, table, force=True).count() == 0
 
 
 def test_aggregates_resume_with_repeated_and_late_lines(spark):
