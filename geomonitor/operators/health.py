@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,3 +101,32 @@ def incomplete_surveys(catalog: DataFrame, timeline: DataFrame, series: DataFram
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
     return short.join(voltage, key, "left").join(boots, key, "left").join(bad, "project_id", "left").select(
         "site_id", *key, "completed_pct", "was_quit", "min_voltage", count("n_boots"), count("n_bad_contacts"))
+
+
+def survey_starts(series: DataFrame, log: DataFrame, catalog: DataFrame, max_wait: timedelta = timedelta(hours=24)) -> DataFrame:
+    """What each start signal of a site's logger led to: a boot, a contact test, surveys.
+
+    What happens between a signal and the site's next one, at most ``max_wait`` later, belongs to
+    it. Signals and events meet by site and stretch of ``max_wait``, of which a signal touches two.
+    """
+    wait = max_wait // timedelta(microseconds=1)
+    stretch = lambda ts: F.floor(F.unix_micros(ts) / F.lit(wait))
+    signals = series.where(F.col("start_signal") & F.col("ts").isNotNull()).select("site_id", F.date_trunc("second", "ts").alias("signal_ts")).distinct()
+    following = F.lead("signal_ts").over(Window.partitionBy("site_id").orderBy("signal_ts"))
+    signals = signals.withColumn("span_end", F.least(following, F.timestamp_micros(F.unix_micros("signal_ts") + wait)))
+    boots = log.where(F.col("log_text").contains(BOOT_TEXT)).select("site_id", F.col("log_time").alias("ts"), F.lit("boot").alias("what"), F.lit(None).cast("double").alias("pct"))
+    tasks = catalog.select("site_id", F.col("started").alias("ts"), F.when(F.col("configuration") == "ecr", "test").otherwise("survey").alias("what"),
+                           F.col("completed_pct").alias("pct"))
+    events = boots.unionByName(tasks).where(F.col("ts").isNotNull()).withColumn("stretch", stretch(F.col("ts")))
+    first = stretch(F.col("signal_ts"))
+    led_to = (signals.withColumn("stretch", F.explode(F.array(first, first + 1))).join(events, ["site_id", "stretch"])
+              .where((F.col("ts") >= F.col("signal_ts")) & (F.col("ts") < F.col("span_end")))
+              .groupBy("site_id", "signal_ts")
+              .agg(F.min(F.when(F.col("what") == "boot", F.col("ts"))).alias("boot_time"),
+                   F.min(F.when(F.col("what") != "boot", F.col("ts"))).alias("first_task_start"),
+                   F.count_if(F.col("what") == "survey").alias("n_surveys"),
+                   F.max(F.when(F.col("what") == "survey", F.col("pct"))).alias("best_completed_pct")))
+    outcome = (F.when(F.col("n_surveys") > 0, "survey").when(F.col("first_task_start").isNotNull(), "contact_test")
+               .when(F.col("boot_time").isNotNull(), "boot").otherwise("none"))
+    return (signals.drop("span_end").join(led_to, ["site_id", "signal_ts"], "left").fillna(0, ["n_surveys"])
+            .select("site_id", "signal_ts", "boot_time", "first_task_start", "n_surveys", "best_completed_pct", outcome.alias("outcome")))

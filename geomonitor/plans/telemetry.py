@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,13 @@ def write_incomplete_surveys(spark: SparkSession, root: str, table: str = "incom
     return publish_table(incomplete_surveys(spark, root, min_pct), table, ["site_id"])
 
 
+def trace_survey_starts(spark: SparkSession, root: str, table: str = "survey_starts", max_wait: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Publish what each start signal led to, and where failed starts stopped."""
+    f = FleetTables(spark, root)
+    log = logs.parse_instrument_log(f.raw("logger_lines"))
+    return publish_table(health.survey_starts(series_of(f), log, task_catalog_of(f), max_wait), table, ["site_id"])
+
+
 def site_daily_health(spark: SparkSession, root: str) -> DataFrame:
     f = FleetTables(spark, root)
     temps = health.temperature_series(f.raw("survey_tasks"), f.raw("instrument_events"), f.raw("readings"),

@@ -65,3 +65,17 @@ def test_incomplete_surveys_gather_their_evidence(spark):
     tests = spark.createDataFrame([("p", 1, 1), ("p", 1, 1), ("p", 2, 2), ("p", 3, 0), ("p", 4, None)], "project_id string, row_no bigint, test_status int")
     got = health.incomplete_surveys(catalog, timeline, series, log, tests).collect()
     assert sorted(map(tuple, got)) == [("s", "p", 1, 50.0, False, 10.5, 2, 2), ("s", "q", 1, 0.0, True, None, 0, 0)]
+
+
+def test_survey_starts_are_followed_to_their_surveys(spark):
+    series = spark.createDataFrame([("s", moment(h), on) for h, on in ((0, True), (0.0001, True), (5, False), (10, True), (60, True), (100, True))] + [("t", moment(1), True)],
+                                   "site_id string, ts timestamp, start_signal boolean")
+    log = spark.createDataFrame([("s", moment(h), t) for h, t in ((0, "GO SCRIPT STARTED"), (1, "GO SCRIPT STARTED"), (11, "go script started"), (60.5, "GO SCRIPT STARTED"), (34, "GO SCRIPT STARTED"))],
+                                "site_id string, log_time timestamp, log_text string")
+    catalog = spark.createDataFrame([("s", moment(2), "ecr", 0.0), ("s", moment(9.9), "dipdip", 50.0), ("s", moment(3), "other", 70.0), ("s", moment(10), "ecr", 0.0),
+                                     ("s", moment(84), "dipdip", 100.0), ("s", None, "dipdip", 100.0)],
+                                    "site_id string, started timestamp, configuration string, completed_pct double")
+    got = sorted(map(tuple, health.survey_starts(series, log, catalog).collect()))
+    plain = lambda h: moment(h).replace(tzinfo=None)
+    assert got == [("s", plain(0), plain(0), plain(2), 2, 70.0, "survey"), ("s", plain(10), None, plain(10), 0, None, "contact_test"),
+                   ("s", plain(60), plain(60.5), None, 0, None, "boot"), ("s", plain(100), None, None, 0, None, "none"), ("t", plain(1), None, None, 0, None, "none")]
