@@ -1,9 +1,10 @@
-"""License notices found by templates with optional and replaceable parts.
+"""Licenses found by templates with optional and replaceable parts.
 
-A template is a notice's wording with markup: ``<<optional>>...<<end>>`` may be missing, and
+A template is a wording with markup: ``<<optional>>...<<end>>`` may be missing, and
 ``<<any:n>>`` stands for up to ``n`` words of any kind, such as a version or a holder's name.
-Templates are compiled into automata over words. A text carries a notice where an automaton
-accepts: all wording outside the markup is there, word for word.
+Templates are compiled into automata over words. A text carries a wording where an automaton
+accepts: all of it outside the markup is there, word for word. A license whose terms were changed
+is therefore not taken for the original. Sentences that only name a license are told apart from it.
 """
 
 from __future__ import annotations
@@ -18,28 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .license_texts import LICENSE_TEXTS
 from .words import hash_words, text_slices, word_hash
 
-#: Label and wording of common notices.
-TEMPLATES = (
+#: Label and wording of sentences that name the license of something.
+REFERENCES = (
     ("apache-2.0", "licensed under the apache license <<optional>>version<<end>> 2.0"),
     ("apache", "under the <<optional>>terms of the<<end>> apache license"),
     ("mit", "under the <<optional>>terms of the<<end>> mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("gpl", "under the <<optional>>terms of the<<end>> gnu general public license"),
     ("gpl", "under the <<optional>>terms of the<<end>> gpl"),
     ("lgpl", "under the <<optional>>terms of the<<end>> gnu <<optional>>lesser<<end>> <<optional>>library<<end>> general public license <<optional>>version<<end>> <<any:3>> lgpl"),
     ("lgpl", "gnu lesser general public license"),
     ("agpl", "gnu affero general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd", "under the <<optional>>terms of the<<end>> <<any:3>> bsd license"),
     ("mpl", "subject to the terms of the mozilla public license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose"),
     ("cc0", "creative commons <<optional>>cc0<<end>> <<any:3>> public domain dedication"),
     ("cc-by-nc", "licensed under <<optional>>a<<end>> <<optional>>the<<end>> cc by nc"),
     ("cc-by-sa", "licensed under <<optional>>a<<end>> <<optional>>the<<end>> cc by sa"),
     ("cc-by", "creative commons attribution <<any:3>> license"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("proprietary", "copyright <<any:8>> all rights reserved"),
 )
 
@@ -108,19 +106,20 @@ def _places(words: np.ndarray, phrase: tuple[int, ...]) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _compiled(templates: tuple) -> dict[int, list[tuple[str, Automaton]]]:
-    """Automata by the hash of the word they start with."""
-    by_first: dict[int, list[tuple[str, Automaton]]] = {}
-    for label, template in templates:
-        automaton = compile_template(template)
-        (first,) = automaton.moves[0]
-        by_first.setdefault(first, []).append((label, automaton))
+def _compiled(licenses: tuple, references: tuple) -> dict[int, list[tuple[tuple[str, bool], Automaton]]]:
+    """Automata by the hash of the word they start with, each with its label and whether it is a license."""
+    by_first: dict[int, list[tuple[tuple[str, bool], Automaton]]] = {}
+    for templates, whole in ((licenses, True), (references, False)):
+        for label, template in templates:
+            automaton = compile_template(template)
+            (first,) = automaton.moves[0]
+            by_first.setdefault(first, []).append(((label, whole), automaton))
     return by_first
 
 
-def _scan(templates: tuple, phrases: tuple) -> Callable:
+def _scan(licenses: tuple, references: tuple, phrases: tuple) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = _compiled(templates)
+        automata = _compiled(licenses, references)
         wanted = [(tuple(word_hash(w) for w in phrase.split()), label) for phrase, label in phrases]
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
@@ -132,7 +131,7 @@ def _scan(templates: tuple, phrases: tuple) -> Callable:
                         doc = int(np.searchsorted(ends, at, side="right"))
                         if at + len(phrase) <= ends[doc]:
                             places.setdefault(doc, []).append((at - int(words.offsets[doc]), label))
-                notices: dict[int, set[str]] = {}
+                notices: dict[int, set[tuple[str, bool]]] = {}
                 for first, own in automata.items():
                     # Most words go on to a wrong second word, which is ruled out for all places at once.
                     second = np.array(sorted({k for _, a in own for k in a.moves[1] if k is not None}), np.uint64)
@@ -150,18 +149,21 @@ def _scan(templates: tuple, phrases: tuple) -> Callable:
                     batch.column("doc_id").slice(start, size), pa.array(np.diff(words.offsets)),
                     pa.array([[p for p, _ in b] for b in base], pa.list_(pa.int64())),
                     pa.array([sorted({label for _, label in b}) for b in base], pa.list_(pa.string())),
-                    pa.array([sorted(notices.get(d, ())) for d in range(size)], pa.list_(pa.string())),
-                ], names=["doc_id", "n_words", "phrase_places", "phrase_labels", "notice_labels"])
+                    pa.array([sorted({label for label, _ in notices.get(d, ())}) for d in range(size)], pa.list_(pa.string())),
+                    pa.array([sorted(label for label, whole in notices.get(d, ()) if whole) for d in range(size)], pa.list_(pa.string())),
+                ], names=["doc_id", "n_words", "phrase_places", "phrase_labels", "notice_labels", "license_labels"])
 
     return run
 
 
-def scan_licenses(docs: DataFrame, templates: tuple = TEMPLATES, phrases: tuple = PHRASES) -> DataFrame:
-    """Notices and phrases in every text of ``docs`` (``doc_id``, ``text``; null: empty).
+def scan_licenses(docs: DataFrame, licenses: tuple = LICENSE_TEXTS, references: tuple = REFERENCES, phrases: tuple = PHRASES) -> DataFrame:
+    """Licenses, references to them and phrases in every text of ``docs`` (``doc_id``, ``text``; null: empty).
 
     Returns ``doc_id``, ``n_words``, ``phrase_places`` (first word of every phrase found, from 0,
-    ascending), ``phrase_labels`` and ``notice_labels`` (distinct, sorted). Words are compared
+    ascending), ``phrase_labels``, ``notice_labels`` (licenses and references) and ``license_labels`` (those whose
+    complete wording is there), all distinct and sorted. Words are compared
     without regard to ASCII case and to what stands between them. Other columns are ignored.
     """
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        _scan(templates, phrases), "doc_id bigint, n_words bigint, phrase_places array<bigint>, phrase_labels array<string>, notice_labels array<string>")
+        _scan(licenses, references, phrases), "doc_id bigint, n_words bigint, phrase_places array<bigint>, phrase_labels array<string>, "
+                                              "notice_labels array<string>, license_labels array<string>")

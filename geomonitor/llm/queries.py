@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """License phrases and notices of every document; a full notice scores 1, a phrase alone 0.5."""
+    """Licenses of every document: a complete wording scores 1, a sentence naming a license 0.75, a phrase alone 0.5."""
     found = scan_licenses(corpus_table(spark, root, "documents"))
     places, notices = F.col("phrase_places"), F.col("notice_labels")
     return found.select(
@@ -64,7 +64,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("phrase_labels", notices)), ",").alias("labels"),
-        F.when(F.size(notices) > 0, 1.0).when(F.size(places) > 0, 0.5).otherwise(0.0).alias("score"))
+        F.when(F.size("license_labels") > 0, 1.0).when(F.size(notices) > 0, 0.75).when(F.size(places) > 0, 0.5).otherwise(0.0).alias("score"))
 
 
 def _edit_and_compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:

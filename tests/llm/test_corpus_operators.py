@@ -18,6 +18,7 @@ from geomonitor.llm.fingerprints import similar_by_fingerprint
 from geomonitor.llm.jaccard_join import keep_one_of_each, similar_documents
 from geomonitor.llm.language_id import identify_languages, keep_identified, language_samples
 from geomonitor.llm.license_templates import compile_template, scan_licenses, word_hash
+from geomonitor.llm.license_texts import LICENSE_TEXTS
 from geomonitor.llm.packing import plan_sequences, seat, seats
 from geomonitor.llm.paragraph_dedup import repeated_passages
 from geomonitor.llm.personal_data import find_personal_data, mask_personal_data, trusted_patterns
@@ -182,6 +183,19 @@ def test_license_templates(docs):
     assert all(not found[k].phrase_places for k in (2, 3, 4))
 
 
+def test_licenses_by_their_whole_wording(spark):
+    """Each license with its replaceable parts filled in is found; with one mandatory word changed it is not."""
+    filled = {label: re.sub(r"<<any:\d+>>", "somebody", re.sub(r"<<(optional|end)>>", "", text)) for label, text in LICENSE_TEXTS}
+    bare = {label: re.sub(r"<<any:\d+>>", "", re.sub(r"<<optional>>.*?<<end>>", "", text, flags=re.DOTALL)) for label, text in LICENSE_TEXTS}
+    last = lambda text: text.rstrip()[::-1].split(" ", 1)[1][::-1]  # without the last word
+    texts = [(label, f"Copyright 2020 {form[label]} end", True) for form in (filled, bare) for label in filled]
+    texts += [(label, f"{last(text)} evil", False) for label, text in filled.items()]
+    frame = spark.createDataFrame([(k, text.upper() if k % 2 else text) for k, (_, text, _) in enumerate(texts)] + [(-1, None), (-2, "")], "doc_id bigint, text string")
+    found = {r.doc_id: r.license_labels for r in scan_licenses(frame).collect()}
+    assert [found[k] for k in range(len(texts))] == [[label] if whole else [] for label, _, whole in texts]
+    assert found[-1] == found[-2] == []
+
+
 def test_language_of_held_out_texts(docs):
     samples = language_samples(docs.where("doc_id % 4 != 2"))
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs.where("doc_id != 7"), samples).collect()}
