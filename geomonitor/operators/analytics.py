@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import instrument_time
@@ -89,6 +91,30 @@ def resistivity_temperature_fit(change: DataFrame, health: DataFrame, min_days:
     return fit.where(F.col("varies") & (F.col("n_days") >= min_days)).drop("varies")
 
 
+def timelapse_rows(change: DataFrame) -> DataFrame:
+    """A row per site and electrode geometry with its resistivity on each of the site's survey days, null where it has none.
+
+    ``days`` names these days, the same for all rows of a site. Positions must be finite, resistivities also above 0.
+    """
+    finite = lambda c: F.abs(c) < float("inf")  # neither null nor NaN, which is above infinity
+    usable = change.where(finite("rho") & (F.col("rho") > 0)).where(reduce(Column.__and__, map(finite, GEOMETRY)))
+    days = usable.groupBy("site_id").agg(F.array_sort(F.collect_set("proj_date")).alias("days"))
+    series = usable.groupBy("site_id", *GEOMETRY).agg(
+        F.map_from_entries(F.collect_list(F.struct("proj_date", "rho"))).alias("by_day"), F.count(F.lit(1)).alias("n_values"))
+    return series.join(days, "site_id").select(
+        "site_id", *GEOMETRY, "n_values", F.transform("days", lambda day: F.try_element_at("by_day", day)).alias("rho"), "days")
+
+
+def timelapse_lines(rows: DataFrame) -> DataFrame:
+    """The rows of ``timelapse_rows`` as lines of text, under a line per site that names the columns."""
+    def text(values):
+        return F.transform(values, lambda v: F.coalesce(v.cast("string"), F.lit("nan")))
+
+    head = (rows.groupBy("site_id").agg(F.first("days").alias("days"))
+            .select("site_id", *[F.lit(None).cast("double").alias(g) for g in GEOMETRY], F.concat_ws(" ", F.lit("a b m n"), text("days")).alias("line")))
+    return head.unionByName(rows.select("site_id", *GEOMETRY, F.concat_ws(" ", text(F.array(*GEOMETRY)), text("rho")).alias("line")))
+
+
 def _clip(values: pd.Series) -> pd.DataFrame:
     """Drop values beyond three standard deviations of the mean until none is left to drop."""
     out = []

@@ -11,6 +11,7 @@ from ..operators import analytics as an
 from ..operators import catalog as cat
 from ..operators import models, telemetry
 from ..session import scratch_path
+from ..sinks import keep_for_run, write_site_texts
 from ..sources import listing
 from ..tables import FleetTables
 from .catalog import task_catalog_of
@@ -53,6 +54,14 @@ def resistivity_temperature_fit(spark: SparkSession, root: str) -> DataFrame:
     return an.resistivity_temperature_fit(_change(FleetTables(spark, root)), site_daily_health(spark, root))
 
 
+def export_timelapse_data(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write each site's surveys as one data set for time-lapse inversion, ``<out_path>/<site_id>/timelapse.txt``; returns its rows."""
+    change = keep_for_run(_change(FleetTables(spark, root)), "resistivity-change")
+    rows = keep_for_run(an.timelapse_rows(change), "timelapse-rows")
+    write_site_texts(an.timelapse_lines(rows), out_path or scratch_path(spark, "timelapse"), "timelapse.txt", an.GEOMETRY)
+    return rows.drop("days")
+
+
 def contact_resistance_trend(spark: SparkSession, root: str) -> DataFrame:
     return an.contact_resistance_trend(FleetTables(spark, root).raw("electrode_tests"))
 

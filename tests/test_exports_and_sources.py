@@ -116,3 +116,20 @@ def test_feather_archive_round_trip(spark):
     got = rows(archives.read_feather_archives(spark, folder, "statistics"), ["day"])
     assert [(r["day"], r["voltage_min"], r["voltage_std"]) for r in got] == [(dt.date(2024, 1, 1), 12.0, 0.1),
                                                                               (dt.date(2024, 1, 2), 11.5, None)]
+
+
+def test_timelapse_data_have_a_value_or_gap_for_every_day(spark):
+    from geomonitor.operators.analytics import GEOMETRY, timelapse_lines, timelapse_rows
+    from geomonitor.sinks import write_site_texts
+
+    inf = float("inf")
+    change = [("s", 10.0, 1, 5.0), ("s", 10.0, 3, 6.5), ("s", 9.0, 2, 4.0), ("s", 9.0, 4, -1.0), ("s", inf, 5, 1.0), ("s", None, 5, 1.0), ("s", 9.0, 6, inf), ("t", 1.0, 9, 2.0)]
+    frame = spark.createDataFrame([(site, a, 1.0, 2.0, 3.0, dt.date(2024, 1, day), rho) for site, a, day, rho in change],
+                                  "site_id string, a_pos_x double, b_pos_x double, m_pos_x double, n_pos_x double, proj_date date, rho double")
+    got = timelapse_rows(frame)
+    assert [(r["site_id"], r["a_pos_x"], r["n_values"], r["rho"]) for r in rows(got, ["site_id", "a_pos_x"])] == [
+        ("s", 9.0, 1, [None, 4.0, None]), ("s", 10.0, 2, [5.0, None, 6.5]), ("t", 1.0, 1, [2.0])]
+    out = tempfile.mkdtemp(prefix="timelapse-")
+    assert write_site_texts(timelapse_lines(got), out, "timelapse.txt", GEOMETRY).count() == 2
+    with open(f"{out}/s/timelapse.txt") as file:
+        assert file.read() == ("a b m n 2024-01-01 2024-01-02 2024-01-03\n9.0 1.0 2.0 3.0 nan 4.0 nan\n10.0 1.0 2.0 3.0 5.0 nan 6.5\n")
