@@ -115,6 +115,45 @@ def timelapse_lines(rows: DataFrame) -> DataFrame:
     return head.unionByName(rows.select("site_id", *GEOMETRY, F.concat_ws(" ", text(F.array(*GEOMETRY)), text("rho")).alias("line")))
 
 
+def _blamed(group: pd.DataFrame) -> pd.DataFrame:
+    """Electrodes of one site and month in the order in which they are blamed."""
+    sizes = group["electrodes"].str.len().to_numpy()
+    setup = np.repeat(np.arange(len(group)), sizes)
+    positions, electrode = np.unique(np.concatenate(group["electrodes"].to_numpy()), return_inverse=True)
+    left = group[["n_bad", "n_readings"]].to_numpy(np.int64, copy=True)
+    found = []
+    while True:
+        n_bad, n_readings = (np.bincount(electrode, left[setup, k], len(positions)).astype(np.int64) for k in (0, 1))
+        worst = int(n_bad.argmax())  # the lowest position among equals
+        if n_bad[worst] == 0:
+            break
+        found.append((group["site_id"].iloc[0], group["month"].iloc[0], len(found) + 1, positions[worst], n_bad[worst], n_readings[worst]))
+        left[setup[electrode == worst]] = 0
+    return pd.DataFrame(found, columns=["site_id", "month", "place", "pos_x", "n_bad", "n_readings"])
+
+
+def faulty_electrodes(projects: DataFrame, readings: DataFrame, dipoles: DataFrame) -> DataFrame:
+    """Electrodes behind the negative resistivities of each site and month, the worst first.
+
+    The electrode used by most negative readings is blamed and all readings that use it are set
+    aside, until no negative reading is left. So sound electrodes are not blamed for readings that
+    they share with a faulty one. Readings are counted by the electrodes they use before a site's
+    month meets in one task, which thus holds a row per electrode setup, however often it was measured.
+    """
+    place = ["project_id", "dp_id"]
+    position = F.explode(F.array(*[F.col(c) + F.lit(0.0) for c in GEOMETRY]))  # adding 0 makes -0.0 and 0.0 one position
+    setups = (dipoles.select(*place, position.alias("pos_x")).where(F.col("pos_x").isNotNull() & ~F.isnan("pos_x"))
+              .groupBy(*place).agg(F.array_sort(F.collect_set("pos_x")).alias("electrodes")))
+    values = readings.where((F.col("datatype_id") == RESISTIVITY) & data_channel() & F.col("data_value").isNotNull() & ~F.isnan("data_value"))
+    days = projects.select("project_id", "site_id", F.trunc("proj_date", "month").alias("month"))
+    counted = (distinct_within(values.select(*place, "row_no", "data_value"), place)
+               .groupBy(*place).agg(F.count_if(F.col("data_value") < 0).alias("n_bad"), F.count(F.lit(1)).alias("n_readings"))
+               .join(setups, place).join(days, "project_id")
+               .groupBy("site_id", "month", "electrodes").agg(F.sum("n_bad").alias("n_bad"), F.sum("n_readings").alias("n_readings")))
+    return counted.groupBy("site_id", "month").applyInPandas(
+        _blamed, "site_id string, month date, place int, pos_x double, n_bad bigint, n_readings bigint")
+
+
 def _clip(values: pd.Series) -> pd.DataFrame:
     """Drop values beyond three standard deviations of the mean until none is left to drop."""
     out = []

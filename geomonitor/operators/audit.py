@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import distinct_by, distinct_within
-
-RESISTIVITY, RESISTANCE = 2, 5
+from .projects import RESISTANCE, RESISTIVITY
 
 # Referring table -> its columns, each with the table whose column of the same name it refers to.
 LINKS = {

@@ -62,6 +62,12 @@ def export_timelapse_data(spark: SparkSession, root: str, out_path: str | None =
     return rows.drop("days")
 
 
+def rank_faulty_electrodes(spark: SparkSession, root: str) -> DataFrame:
+    """Electrodes behind each site's negative resistivities, by month."""
+    f = FleetTables(spark, root)
+    return an.faulty_electrodes(listing.accepted_projects(f.project_files), f.raw("readings"), f.raw("dipoles"))
+
+
 def contact_resistance_trend(spark: SparkSession, root: str) -> DataFrame:
     return an.contact_resistance_trend(FleetTables(spark, root).raw("electrode_tests"))
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+from collections import Counter
 
 import pytest
 from conftest import data_dir, rows
@@ -240,3 +242,28 @@ def test_resistivity_change_vs_baseline(spark, survey):
 def test_contact_status_model_learns_the_verdict(spark):
     (got,) = rows(an_plans.contact_status_accuracy(spark, f"{data_dir()}/sf0.01"))
     assert max(v for v in got.values() if isinstance(v, float)) >= 0.95
+
+
+def test_faulty_electrodes_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    days = {f"p{k}": (f"s{k % 2}", dt.date(2024, 1 + k // 4, 3 + k)) for k in range(8)}
+    dipoles = [(p, d, *(rng.choice([None, float("nan"), 0.0, -0.0, *map(float, range(1, 9))]) for _ in range(4))) for p in days for d in range(12)]
+    dipoles += [("p0", 1, 1.0, 2.0, 3.0, 20.0)]  # a second row for the same dipole
+    readings = [(p, row, 2, rng.choice([1, 12, 13]), rng.randrange(13), rng.choice([None, float("nan"), -1.0, 0.0, 1.0, 2.0])) for p in [*days, "other"] for row in range(80)]
+    want = []
+    for site, month in {(s, d.replace(day=1)) for s, d in days.values()}:
+        own = {p for p, (s, d) in days.items() if (s, d.replace(day=1)) == (site, month)}
+        left = [({x + 0.0 for q, e, *xs in dipoles if (q, e) == (p, d) for x in xs if x is not None and x == x}, v)
+                for p, _, _, channel, d, v in readings if p in own and channel <= 12 and v is not None and v == v]
+        for place in range(1, 99):
+            bad = Counter(x for used, v in left if v < 0 for x in used)
+            if not bad:
+                break
+            worst = min(bad, key=lambda x: (-bad[x], x))
+            want.append((site, month, place, worst, bad[worst], sum(worst in used for used, _ in left)))
+            left = [(used, v) for used, v in left if worst not in used]
+    got = an.faulty_electrodes(
+        spark.createDataFrame([(p, s, d) for p, (s, d) in days.items()], "project_id string, site_id string, proj_date date"),
+        spark.createDataFrame(readings + readings[:50], "project_id string, row_no bigint, datatype_id int, channel int, dp_id bigint, data_value double"),
+        spark.createDataFrame(dipoles, "project_id string, dp_id bigint, a_pos_x double, b_pos_x double, m_pos_x double, n_pos_x double"))
+    assert want and sorted(map(tuple, got.collect())) == sorted(want)
