@@ -24,6 +24,8 @@ LINKS = {
     "readings": {"task_id": "survey_tasks", "measure_id": "survey_measures", "dp_id": "dipoles", "datatype_id": "datatypes"},
 }
 REFERENCE = ["project_id", "link", "value"]
+# Rows of a table that is sent whole to every task; longer tables are joined by sorting both sides.
+MOST_SENT = 100_000
 
 
 def _references(rows: DataFrame, table: str, *kept: Column | str) -> DataFrame:
@@ -65,11 +67,33 @@ def audit_report(counts: DataFrame) -> DataFrame:
         rows_where(is_orphan()).alias("n_orphans"), rows_where(F.col("n_parents") > 1).alias("n_ambiguous"))
 
 
-def orphaned_rows(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
-    """Rows that refer to nothing, once per such link, with the whole row as JSON."""
-    orphans = counts.where(is_orphan()).select(*REFERENCE)
-    rows = [_references(tables[t].withColumn("row", F.to_json(F.struct("*"))), t, "site_id", "row_no", "row") for t in LINKS]
-    return distinct_by(reduce(DataFrame.unionByName, rows).join(orphans, REFERENCE, "left_semi"), ["project_id", "link", "row_no"])
+def orphans(counts: DataFrame) -> DataFrame:
+    """The references of each project that have no parent."""
+    return counts.where(is_orphan()).select(*REFERENCE)
+
+
+def _found_in(rows: DataFrame, stored: DataFrame, on: Column | list[str]) -> DataFrame:
+    """Rows with a counterpart in a ``stored`` table, which goes to every task where it is short, so that no row moves."""
+    return rows.join(stored.hint("broadcast" if stored.count() <= MOST_SENT else "merge"), on, "left_semi")
+
+
+def orphan_places(tables: Mapping[str, DataFrame], orphaned: DataFrame) -> DataFrame:
+    """Table, project and number of the rows that make one of the stored references ``orphaned``."""
+    used = [_references(tables[t], t, "row_no", F.lit(t).alias("table")) for t in LINKS]
+    return _found_in(reduce(DataFrame.unionByName, used), orphaned, REFERENCE).select("table", "project_id", "row_no").distinct()
+
+
+def orphaned_rows(tables: Mapping[str, DataFrame], orphaned: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows that refer to nothing, once per such link, with the whole row as JSON.
+
+    ``places`` is the stored result of ``orphan_places``: only these rows are written as JSON and compared again.
+    """
+    def set_aside(table):
+        at = places.where(F.col("table") == table).select(F.col("project_id").alias("project"), F.col("row_no").alias("number"))
+        rows = _found_in(tables[table], at, (F.col("project_id") == F.col("project")) & F.col("row_no").eqNullSafe(F.col("number")))
+        return _references(rows.withColumn("row", F.to_json(F.struct("*"))), table, "site_id", "row_no", "row")
+
+    return distinct_by(_found_in(reduce(DataFrame.unionByName, map(set_aside, LINKS)), orphaned, REFERENCE), ["project_id", "link", "row_no"])
 
 
 def electrode_spacing(tasks: DataFrame, readings: DataFrame, dipoles: DataFrame) -> DataFrame:

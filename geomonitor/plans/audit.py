@@ -17,7 +17,9 @@ def audit_project_tables(spark: SparkSession, root: str, table: str = "project_t
     f = FleetTables(spark, root)
     tables = {name: f.raw(name) for name in PROJECT_TABLES}
     counts = keep_for_run(audit.reference_counts(tables), "reference-counts")
-    publish_table(audit.orphaned_rows(tables, counts), f"{table}_quarantine", ["link"])
+    orphaned = keep_for_run(audit.orphans(counts), "orphans")
+    places = keep_for_run(audit.orphan_places(tables, orphaned), "orphan-places")
+    publish_table(audit.orphaned_rows(tables, orphaned, places), f"{table}_quarantine", ["link"])
     return publish_table(audit.audit_report(counts), table)
 
 

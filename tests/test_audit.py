@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+
+from geomonitor.operators import audit as operators
 from geomonitor.plans import audit
 
 
@@ -17,3 +20,17 @@ def test_orphaned_rows_are_counted_and_set_aside_whole(spark, tables):
     quarantine = spark.table("audit_of_small_tables_quarantine").orderBy("project_id").collect()
     assert [(r["project_id"], r["link"], r["row_no"], r["value"]) for r in quarantine] == [("p", "dipoles.task_id", 1, 7), ("q", "dipoles.task_id", 1, 1)]
     assert json.loads(quarantine[0]["row"]) == dipole
+
+
+@pytest.mark.parametrize(("most_sent", "moves"), [(100_000, False), (0, True)])
+def test_rows_only_move_for_a_long_list_of_orphans(spark, monkeypatch, most_sent, moves):
+    monkeypatch.setattr(operators, "MOST_SENT", most_sent)
+    tables = {t: spark.createDataFrame([("p", "s", 1, *(5 for _ in links)), ("p", "s", None, *(6 for _ in links)), ("p", "s", 3, *(None for _ in links))],
+                                       ", ".join(["project_id string, site_id string, row_no bigint", *(f"{c} bigint" for c in links)]))
+              for t, links in operators.LINKS.items()}
+    orphaned = spark.createDataFrame([("p", "dipoles.task_id", 5), ("p", "readings.dp_id", 6)], "project_id string, link string, value bigint")
+    places = operators.orphan_places(tables, orphaned)
+    found = operators.orphaned_rows(tables, orphaned, places)
+    assert sorted((r["link"], r["row_no"], r["value"]) for r in found.collect()) == [("dipoles.task_id", 1, 5), ("readings.dp_id", None, 6)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert ("SortMergeJoin" in plan) == moves
