@@ -3,9 +3,12 @@
 import datetime as dt
 
 from conftest import rows
+from pyspark.sql import functions as F
 
 from geomonitor.operators import projects as pj
+from geomonitor.operators.common import distinct_within
 from geomonitor.plans import catalog as cat
+from geomonitor.tables import FleetTables
 
 P, Q = "s1/projects/220314_01/p.db", "s1/projects/220315_01/q.db"
 
@@ -47,3 +50,14 @@ def test_settings_of_chosen_sessions_and_tasks(spark, tables):
     assert values() == ["a", "b", "c"]
     assert values(session_ids=[(P, 9)]) == ["c"]
     assert values(task_ids=[(P, 2)]) == ["b"]
+
+
+def test_tasks_that_group_rows_stay_small(spark, tables):
+    FleetTables(spark, tables.complete())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        numbers = spark.range(1_500_000).select("id", *(F.rand(k).alias(f"v{k}") for k in range(12)))  # some 150 MB
+        assert distinct_within(numbers, ["id"], ["id"]).rdd.getNumPartitions() > 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
