@@ -114,6 +114,19 @@ def test_short_passages_are_found_whole_inside_other_text(spark):
     assert sum(found[k] == passages[k // 2] for k in found) >= 270 and sum(passages[k // 2] in found[k] for k in found) >= 290
 
 
+def test_shortest_passages_and_near_copies_of_lines_are_found_whole(spark):
+    rng = random.Random(7)
+    invent = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passages = [invent(25 + k % 6) for k in range(100)]
+    rows = [(2 * k + j, f"{invent(30)} {p} {invent(30)}") for k, p in enumerate(passages) for j in (0, 1)]
+    line = invent(100).split()
+    changed = [w if k not in (30, 70) else "changed" for k, w in enumerate(line)]
+    rows += [(300 + k, f"{invent(30)}\n{' '.join(t)}\n{invent(30)}") for k, t in enumerate((line, changed))]
+    texts = dict(rows)
+    found = {r.doc_id: texts[r.doc_id][r.start:r.end] for r in repeated_passages(prepared(spark).createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {2 * k + j: p for k, p in enumerate(passages) for j in (0, 1)} | {300: " ".join(line), 301: " ".join(changed)}
+
+
 def test_personal_data_by_form_and_context(spark):
     rows = [(k, f"Wörter {k}\nbadge number {'%040x' % (k * 7**40)} end") for k in range(1, 5)]
     rows += [(9, "badge number X-17/b and a.b@c.org_d@e.org, 10.0.0.256 10.0.0.25, +1 (974) 555-3436"), (10, None), (11, ""), (12, "4111 1111-1111 1111 " + "7" * 5000)]
