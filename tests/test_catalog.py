@@ -2,6 +2,9 @@ import datetime as dt
 
 from conftest import rows
 
+import pytest
+
+from geomonitor.plans import analytics as an
 from geomonitor.plans import catalog as cat
 
 P1 = "s1/projects/210627_01/project.db"
@@ -117,3 +120,15 @@ def test_condense_repeated_datatype_gives_null(spark, tables):
     got = {r["project_id"]: r for r in rows(cat.condense_readings(spark, root))}
     assert got[P1]["rho_app"] == 0.0 and got[P1]["r"] == 3.0 and got[P1]["ip"] is None
     assert got[P2]["rho_app"] == 0.0 and got[P2]["r"] is None
+
+
+@pytest.mark.parametrize("plan", [an.measurement_qc, cat.condense_readings])
+def test_tasks_stay_small_however_many_readings(spark, tables, monkeypatch, plan):
+    monkeypatch.setattr("geomonitor.tables.TASK_READINGS", 10)
+    root = tables.add("readings", [{"project_id": f"p{k % 7}", "row_no": k, "task_id": 1, "measure_id": k, "channel": 1} for k in range(95)]).complete()
+    option = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        plan(spark, root)
+        assert int(spark.conf.get(option)) == 10
+    finally:
+        spark.conf.unset(option)
