@@ -5,6 +5,7 @@ from conftest import rows
 
 from geomonitor.plans import analytics as an
 from geomonitor.plans import catalog as cat
+from geomonitor.tables import FleetTables
 
 P1 = "s1/projects/210627_01/project.db"
 P2 = "s1/projects/210628_01/project.db"
@@ -131,3 +132,12 @@ def test_tasks_stay_small_however_many_readings(spark, tables, monkeypatch, plan
         assert int(spark.conf.get(option)) == 10
     finally:
         spark.conf.unset(option)
+
+
+def test_large_files_of_readings_are_read_in_pieces(spark, tables, monkeypatch):
+    monkeypatch.setattr("geomonitor.tables.READ_BYTES", "1000")
+    root = tables.add("readings", [{"project_id": f"p{k}", "row_no": k, "reading_id": k, "channel": 1} for k in range(500)]).complete()
+    try:
+        assert FleetTables(spark, root).raw("readings").rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
