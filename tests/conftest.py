@@ -29,6 +29,16 @@ def spark() -> SparkSession:
     return s
 
 
+@pytest.fixture(autouse=True)
+def own_partitions():
+    """Partitions fitted to the readings of one test don't carry over to the next."""
+    yield
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        session.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def schemas() -> dict:
     root = os.path.join(data_dir(), "sf0.001")
