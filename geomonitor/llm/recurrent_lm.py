@@ -4,6 +4,9 @@ One layer of gated units reads word numbers; the output softmax is factored into
 word within it. Training backpropagates through windows of fixed length and carries the state
 from one window to the next; so does scoring, which covers texts of any length.
 Word 0 ends every text and also stands before its first word.
+
+States and gates lie in memory unit by unit, and scores of classes or members one class or member
+after the other, so that NumPy works on long runs of numbers.
 """
 
 from __future__ import annotations
@@ -17,14 +20,12 @@ MEMBERS = 64
 NEVER = np.float32(-1e4)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the scores of each column by exponentials relative to its largest one; return these largest ones and the sums."""
+    largest = scores.max(axis=0)
+    scores -= largest
+    np.exp(scores, out=scores)
+    return largest, scores.sum(axis=0)
 
 
 @dataclass
@@ -61,84 +62,158 @@ class RecurrentModel:
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of each row, and the gates that led to it."""
         units = state.shape[1]
-        given, own = self.inputs[words], state @ self.recurrent
-        gates = _sigmoid(given[:, :2 * units] + own[:, :2 * units])
-        update, reset = gates[:, :units], gates[:, units:]
-        candidate = np.tanh(given[:, 2 * units:] + reset * own[:, 2 * units:])
-        return candidate + update * (state - candidate), update, reset, candidate, own[:, 2 * units:]
+        gates, own = np.asfortranarray(self.inputs[words]), (self.recurrent.T @ state.T).T
+        both, candidate, own_part = gates[:, :2 * units], gates[:, 2 * units:], own[:, 2 * units:]
+        both += own[:, :2 * units]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both += 1
+        both *= 0.5
+        update, reset = both[:, :units], both[:, units:]
+        candidate += reset * own_part
+        np.tanh(candidate, out=candidate)
+        after = state - candidate
+        after *= update
+        after += candidate
+        return after, update, reset, candidate, own_part
+
+    def blocks(self, targets: np.ndarray, rows: int) -> list[np.ndarray]:
+        """Places of ``targets`` in order of their classes, in blocks that fit the processor's cache."""
+        order = np.argsort((targets // MEMBERS).astype(np.min_scalar_type(len(self.class_bias))), kind="stable")
+        return [order[low:low + rows] for low in range(0, len(order), rows)]
 
-    def log_probability(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def runs(self, kind: np.ndarray) -> list[tuple[int, slice]]:
+        """Each class that occurs in the sorted ``kind``, and where."""
+        ends = np.searchsorted(kind, np.arange(len(self.class_bias) + 1)).tolist()
+        return [(c, slice(a, b)) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+
+    def class_scores(self, states: np.ndarray) -> np.ndarray:
+        """A row per class, a column per state."""
+        scores = self.to_class.T @ states.T
+        scores += self.class_bias[:, None]
+        return scores
+
+    def member_scores(self, states: np.ndarray, runs: list[tuple[int, slice]]) -> np.ndarray:
+        """A row per member of the class of each state, a column per state."""
+        scores = np.empty((MEMBERS, len(states)), states.dtype)
+        for c, run in runs:
+            np.add(self.to_word[c].T @ states[run].T, self.word_bias[c][:, None], out=scores[:, run])
+        return scores
+
+    def log_probability(self, states: np.ndarray, targets: np.ndarray, rows: int = 1024) -> np.ndarray:
         """Natural logarithm of the probability of each target after each state."""
-        kind, member = np.divmod(targets, MEMBERS)
-        out = _log_softmax(states @ self.to_class + self.class_bias)[np.arange(len(targets)), kind]
-        order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(len(self.class_bias) + 1))
-        for c in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[c]:ends[c + 1]]
-            out[rows] += _log_softmax(states[rows] @ self.to_word[c] + self.word_bias[c])[np.arange(len(rows)), member[rows]]
+        out = np.empty(len(targets), states.dtype)
+        for at in self.blocks(targets, rows):
+            own, (kind, member), column = states[at], np.divmod(targets[at], MEMBERS), np.arange(len(at))
+            found = np.zeros(len(at), states.dtype)
+            for scores, target in ((self.class_scores(own), kind), (self.member_scores(own, self.runs(kind)), member)):
+                found += scores[target, column]
+                largest, total = _exponentials(scores)
+                found -= largest + np.log(total)
+            out[at] = found
         return out
 
 
-def _output_gradient(model: RecurrentModel, states: np.ndarray, targets: np.ndarray, grads: list[np.ndarray]) -> np.ndarray:
+def _output_gradient(model: RecurrentModel, states: np.ndarray, targets: np.ndarray, grads: list[np.ndarray], rows: int = 1024) -> np.ndarray:
     """Add the gradients of the output layers to ``grads``; return those of the states."""
-    kind, member = np.divmod(targets, MEMBERS)
-    scale = np.float32(1 / len(targets))
-    error = np.exp(_log_softmax(states @ model.to_class + model.class_bias))
-    error[np.arange(len(targets)), kind] -= 1
-    error *= scale
-    grads[2] += states.T @ error
-    grads[3] += error.sum(axis=0)
-    back = error @ model.to_class.T
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(len(model.class_bias) + 1))
-    for c in np.flatnonzero(np.diff(ends)):
-        rows = order[ends[c]:ends[c + 1]]
-        error = np.exp(_log_softmax(states[rows] @ model.to_word[c] + model.word_bias[c]))
-        error[np.arange(len(rows)), member[rows]] -= 1
-        error *= scale
-        grads[4][c] += states[rows].T @ error
-        grads[5][c] += error.sum(axis=0)
-        back[rows] += error @ model.to_word[c].T
-    return back
-
-
-def gradients(model: RecurrentModel, state: np.ndarray, words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    out, scale = np.empty_like(states), states.dtype.type(1 / len(targets))
+
+    def errors(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+        scores *= scale / _exponentials(scores)[1]
+        scores[target, np.arange(len(target))] -= scale
+        return scores
+
+    for at in model.blocks(targets, rows):
+        own, (kind, member) = states[at], np.divmod(targets[at], MEMBERS)
+        error = errors(model.class_scores(own), kind)
+        grads[2] += own.T @ error.T
+        grads[3] += error.sum(axis=1)
+        back = error.T @ model.to_class.T
+        runs = model.runs(kind)
+        error = errors(model.member_scores(own, runs), member)
+        for c, run in runs:
+            grads[4][c] += own[run].T @ error[:, run].T
+            back[run] += error[:, run].T @ model.to_word[c].T
+        grads[5][[c for c, _ in runs]] += np.add.reduceat(error, [run.start for _, run in runs], axis=1).T
+        out[at] = back
+    return out
+
+
+def gradients(model: RecurrentModel, state: np.ndarray, words: np.ndarray, grads: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """Gradients of the mean loss over a window, and the state after it.
 
     ``words`` has a column per stream and a row per step; each row predicts the next one.
+    The gradients are added to ``grads`` if given.
     """
     steps, width = len(words) - 1, words.shape[1]
     units = state.shape[1]
-    grads = [np.zeros_like(p) for p in model.parameters()]
-    trace = []
+    grads = grads or [np.zeros_like(p) for p in model.parameters()]
+    goes_on = (words[:-1] != 0).astype(state.dtype)
+    room = np.empty((7, steps, units, width), state.dtype)
+    before, after, to_candidate, error = room[:4]
+    # What the next state's error means for the update gate, the reset gate and the candidate's recurrent part.
+    slopes = room[4:].reshape(steps, 3, units, width)
+    updates = []
     for t in range(steps):
-        before = state * (words[t] != 0)[:, None].astype(np.float32)
-        state, *gates = model.step(before, words[t])
-        trace.append((before, state, *gates))
-    back = _output_gradient(model, np.concatenate([x[1] for x in trace]), words[1:].ravel(), grads).reshape(steps, width, units)
-    later, given = np.zeros_like(state), np.empty((steps, width, 3 * units), state.dtype)
+        np.multiply(state.T, goes_on[t], out=before[t])
+        state, *gates = model.step(before[t].T, words[t])
+        update, reset, candidate, own = (x.T for x in gates)
+        after[t] = state.T
+        updates.append(update)
+        closed = 1 - update
+        np.multiply(closed, 1 - candidate * candidate, out=to_candidate[t])
+        closed *= update
+        np.multiply(before[t] - candidate, closed, out=slopes[t, 0])
+        np.multiply(to_candidate[t], reset, out=slopes[t, 2])
+        own *= 1 - reset
+        np.multiply(slopes[t, 2], own, out=slopes[t, 1])
+    back = _output_gradient(model, after.transpose(0, 2, 1).reshape(-1, units), words[1:].ravel(), grads)
+    error[:] = back.reshape(steps, width, units).transpose(0, 2, 1)
+    later = np.zeros((units, width), state.dtype)
+    flat = slopes.reshape(steps, 3 * units, width)
     for t in reversed(range(steps)):
-        before, _, update, reset, candidate, own = trace[t]
-        error = back[t] + later
-        to_candidate = error * (1 - update) * (1 - candidate * candidate)
-        to_gates = np.concatenate([error * (before - candidate) * update * (1 - update), to_candidate * own * reset * (1 - reset)], axis=1)
-        given[t] = np.concatenate([to_gates, to_candidate], axis=1)
-        from_state = np.concatenate([to_gates, to_candidate * reset], axis=1)
-        grads[1] += before.T @ from_state
-        later = (error * update + from_state @ model.recurrent.T) * (words[t] != 0)[:, None]
+        error[t] += later
+        slopes[t] *= error[t]
+        later = model.recurrent @ flat[t]
+        updates[t] *= error[t]
+        later += updates[t]
+        later *= goes_on[t]
+    grads[1] += (before @ flat.transpose(0, 2, 1)).sum(axis=0)
+    np.multiply(error, to_candidate, out=slopes[:, 2])
     order = np.argsort(words[:-1], axis=None, kind="stable")
     seen, first = np.unique(words[:-1].ravel()[order], return_index=True)
-    grads[0][seen] += np.add.reduceat(given.reshape(-1, 3 * units)[order], first)
+    grads[0][seen] += np.add.reduceat(flat.transpose(0, 2, 1).reshape(-1, 3 * units)[order], first)
     return grads, state
 
 
+def _adapt(p: np.ndarray, gradient: np.ndarray, first: np.ndarray, second: np.ndarray, pace: float, size: int = 1 << 14) -> None:
+    """One step of Adam in place, piece by piece so that all of it stays in the processor's cache; sets ``gradient`` to 0.
+
+    ``first`` and ``second`` are the sums behind the moving averages: 10 and 1000 times these.
+    """
+    p, gradient, first, second = (x.reshape(-1) for x in (p, gradient, first, second))
+    root = 0.001**0.5
+    for low in range(0, p.size, size):
+        g, a, b = (x[low:low + size] for x in (gradient, first, second))
+        a *= 0.9
+        a += g
+        b *= 0.999
+        g *= g
+        b += g
+        np.sqrt(b, out=g)
+        g += 1e-8 / root
+        np.divide(a, g, out=g)
+        g *= 0.1 * pace / root
+        p[low:low + size] -= g
+        g[:] = 0
+
+
 def train(model: RecurrentModel, pieces: Iterable[np.ndarray], rate: float = 0.005, streams: int = 256, window: int = 20) -> int:
     """Fit ``model`` in place, once over every word of ``pieces``; return how many words these had.
 
     A piece holds whole texts end to end as word numbers, each text ended by 0.
     """
-    first = [np.zeros_like(p) for p in model.parameters()]
-    second = [np.zeros_like(p) for p in model.parameters()]
+    grads, first, second = ([np.zeros_like(p) for p in model.parameters()] for _ in range(3))
     done = used = 0
     for words in pieces:
         width = min(streams, -(-len(words) // (2 * window)))
@@ -147,13 +222,11 @@ def train(model: RecurrentModel, pieces: Iterable[np.ndarray], rate: float = 0.0
         table = words[(np.arange(length + 1)[:, None] + length * np.arange(width)) % max(len(words), 1)]
         state = np.zeros((width, len(model.recurrent)), np.float32)
         for at in range(0, length if width else 0, window):
-            grads, state = gradients(model, state, table[at:at + window + 1])
+            _, state = gradients(model, state, table[at:at + window + 1], grads)
             done += 1
-            pace = np.float32(rate * np.sqrt(1 - 0.999**done) / (1 - 0.9**done))
+            pace = rate * float(np.sqrt(1 - 0.999**done) / (1 - 0.9**done))
             for p, g, a, b in zip(model.parameters(), grads, first, second):
-                a += np.float32(0.1) * (g - a)
-                b += np.float32(0.001) * (g * g - b)
-                p -= pace * a / (np.sqrt(b) + np.float32(1e-8))
+                _adapt(p, g, a, b, pace)
         used += len(words)
     return used
 

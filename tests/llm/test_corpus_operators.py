@@ -22,7 +22,7 @@ from geomonitor.llm.license_texts import LICENSE_TEXTS
 from geomonitor.llm.packing import plan_sequences, seat, seats
 from geomonitor.llm.paragraph_dedup import repeated_passages
 from geomonitor.llm.personal_data import find_personal_data, mask_personal_data, trusted_patterns
-from geomonitor.llm.recurrent_lm import RecurrentModel, gradients, score
+from geomonitor.llm.recurrent_lm import RecurrentModel, _adapt, gradients, score
 from geomonitor.llm.sequence_packing import pack_documents
 from geomonitor.llm.source_mixing import apply_mix, mix_sources
 from geomonitor.llm.tables import prepared
@@ -246,6 +246,20 @@ def test_gradients_and_whole_text_scores():
     assert np.allclose(score(model, text, np.array([0, 5]), window=2), score(model, text, np.array([0, 5]), window=5))
 
 
+def test_training_steps_in_place():
+    """Steps taken in place and in pieces equal the plain formula, and leave the gradient ready for the next window."""
+    rng = np.random.default_rng(1)
+    found, first, second = rng.standard_normal((7, 5)), np.zeros((7, 5)), np.zeros((7, 5))
+    expected, mean, square = found.copy(), 0, 0
+    for _ in range(3):
+        gradient = rng.standard_normal((7, 5))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected -= 0.01 * mean / (np.sqrt(square) + 1e-8)
+        _adapt(found, gradient, first, second, 0.01, size=8)
+        assert not gradient.any()
+    assert np.allclose(found, expected)
+
+
 def test_contexts_are_whole_words(spark):
     """Words that only end alike are different contexts. The keys are made up."""
     tail = "x" * 80
